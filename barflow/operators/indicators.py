@@ -70,14 +70,24 @@ def rolling_stats(c: Column, series: Series, n: int) -> dict[str, Column]:
     """Mean, sample standard deviation, max and min of the last n closes."""
     w = series.rows(-(n - 1), 0)
     complete = F.count(c).over(w) == F.lit(n)
+    hi, lo = F.max(c).over(w), F.min(c).over(w)
     return {
-        f"rolling_mean_{n}": F.when(complete, F.avg(c).over(w)),
+        f"rolling_mean_{n}": F.when(complete, _mean(c, w, hi, lo)),
         f"rolling_std_{n}": F.when(complete, F.stddev_samp(c).over(w)),
-        f"rolling_max_{n}": F.when(complete, F.max(c).over(w)),
-        f"rolling_min_{n}": F.when(complete, F.min(c).over(w)),
+        f"rolling_max_{n}": F.when(complete, hi),
+        f"rolling_min_{n}": F.when(complete, lo),
     }
 
 
+def _mean(c: Column, w, hi: Column, lo: Column) -> Column:
+    """Window mean that is exact for a flat window.
+
+    Summing n equal doubles can be off by an ulp, which the 1e-9 in the
+    z-score would blow up into noise; the mean of equal values is the value.
+    """
+    return F.when(hi == lo, hi).otherwise(F.avg(c).over(w))
+
+
 def add_indicators(df: DataFrame, series: Series, close: str = "close", volume: str = "volume",
                    windows: tuple[int, ...] = ROLLING_WINDOWS) -> DataFrame:
     """Add all 26 indicators (or those of the given rolling windows)."""
@@ -107,7 +117,7 @@ def add_serving_features(df: DataFrame, series: Series, close: str = "close") ->
     3-row momentum and the RSI."""
     c = F.col(close)
     w7, w30 = series.rows(-6, 0), series.rows(-29, 0)
-    m7 = F.when(F.count(c).over(w7) == 7, F.avg(c).over(w7))
+    m7 = F.when(F.count(c).over(w7) == 7, _mean(c, w7, F.max(c).over(w7), F.min(c).over(w7)))
     s7 = F.when(F.count(c).over(w7) == 7, F.stddev_samp(c).over(w7))
     return df.withColumns({
         "log_return_1d": log_return(c, series),

@@ -66,7 +66,7 @@ g AS (SELECT *, CASE WHEN diff IS NOT NULL THEN greatest(diff, 0.0) END AS gain,
 base AS (
   SELECT *,
     CASE WHEN close <> 0 AND {_LAG1} <> 0 THEN ln(close / {_LAG1}) END AS log_return_1d,
-    {', '.join(f"{_full('avg', 'close', n)} AS rolling_mean_{n}, {_full('stddev_samp', 'close', n)} AS rolling_std_{n}, "
+    {', '.join(f"CASE WHEN {_full('max', 'close', n)} = {_full('min', 'close', n)} THEN {_full('max', 'close', n)} ELSE {_full('avg', 'close', n)} END AS rolling_mean_{n}, {_full('stddev_samp', 'close', n)} AS rolling_std_{n}, "
                f"{_full('max', 'close', n)} AS rolling_max_{n}, {_full('min', 'close', n)} AS rolling_min_{n}"
                for n in (7, 30, 90, 180))},
     close - lag(close, 3) OVER (PARTITION BY symbol ORDER BY date) AS momentum_3d,

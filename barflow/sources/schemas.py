@@ -85,6 +85,10 @@ RAW_MINUTE_BARS = _schema(
     ("year", StringType()), ("month", StringType()), ("day", StringType()),
 )
 
+# The landing layer: minute bars exactly as delivered, in event-date folders.
+LANDED_MINUTE_BARS = StructType(MINUTE_BARS.fields + [
+    StructField(p, StringType(), True) for p in ("year", "month", "day")])
+
 # Scoring request fields after validation.
 PARSED_REQUESTS = _schema(
     ("request_id", LongType()), ("symbol", StringType()), ("valid", BooleanType()),

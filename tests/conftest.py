@@ -118,3 +118,13 @@ def assert_matches(df, con, sql: str, key: list[str], rtol: float = 1e-8, column
             if not _same(a, b, rtol):
                 bad.append((k, name, a, b))
     assert not bad, f"{len(bad)} mismatches, first: {bad[:5]}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as explain() prints it."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
