@@ -58,7 +58,7 @@ def duck_odd():
 
 
 def _norm(v):
-    if v is None or v is pd.NA:
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, type(pd.NaT)) and pd.isna(v)):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
