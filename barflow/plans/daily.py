@@ -63,18 +63,25 @@ def backfill_daily_history(spark: SparkSession, tables_dir: str, run_date: str =
                            root: str | None = None) -> DataFrame:
     """Conform the vendor exports and write one CSV history snapshot for ``run_date``.
 
-    Refused rows are left out (see ``quarantined_daily_rows``). Returns the
-    snapshot as read back from storage.
+    Refused rows are left out of the snapshot and written to a quarantine
+    folder beside it (see ``quarantined_daily_rows``). Returns the snapshot
+    as read back from storage.
     """
     root = root or scratch_path(spark, "daily_history")
-    bars = daily_bars(spark, tables_dir).select(*[f.name for f in DAILY_BARS.fields])
+    chosen = choose_daily_rows(read_table(spark, tables_dir, "daily_history"))
+    bars = conform_daily(chosen).select(*[f.name for f in DAILY_BARS.fields])
     write_history_snapshot(bars, root, run_date)
+    refused = refused_daily_rows(chosen)
+    refused.write.mode("overwrite").parquet(f"{root}_quarantine/snapshot_date={run_date}")
     return read_history_snapshot(spark, root, run_date)
 
 
 def quarantined_daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bars refused because dividends or stock splits are not whole numbers."""
-    chosen = choose_daily_rows(read_table(spark, tables_dir, "daily_history"))
+    return refused_daily_rows(choose_daily_rows(read_table(spark, tables_dir, "daily_history")))
+
+
+def refused_daily_rows(chosen: DataFrame) -> DataFrame:
     return (chosen.where(F.col("reason").isNotNull())
                   .select("symbol", F.col("day").alias("date"), "exported_at", "dividends", "stock_splits",
                           "reason"))

@@ -25,9 +25,21 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return parse_requests(requests, "body").select(*PARSED_COLUMNS)
 
 
-def validate_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed request fields, or NULLs and the reason a body is invalid."""
-    return validate_requests(read_table(spark, tables_dir, "score_requests"))
+def validate_score_requests(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed request fields, or NULLs and the reason a body is invalid.
+
+    With ``quarantine`` given, invalid requests are also appended there with
+    their error.
+    """
+    parsed = validate_requests(read_table(spark, tables_dir, "score_requests"))
+    if quarantine:
+        parsed.where(~F.col("valid")).write.mode("append").parquet(quarantine)
+    return parsed
+
+
+def validate_and_quarantine_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``validate_score_requests`` that also quarantines invalid bodies under the shared folder."""
+    return validate_score_requests(spark, tables_dir, scratch_path(spark, "request_quarantine"))
 
 
 def asof_features(history: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -41,10 +53,16 @@ def request_features_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asof_features(daily_bars(spark, tables_dir), validate_score_requests(spark, tables_dir))
 
 
-def lookup_prediction_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer every typed lookup from the prediction log."""
+def lookup_prediction_by_minute(spark: SparkSession, tables_dir: str, predictions: str | None = None) -> DataFrame:
+    """Answer every typed lookup from the prediction log.
+
+    ``predictions`` names a prediction table partitioned by year, month and
+    day; the lookup then reads only the asked days' folders. Without it the
+    log in ``tables_dir`` is read.
+    """
     lookups = read_table(spark, tables_dir, "lookup_requests")
-    log = read_table(spark, tables_dir, "prediction_log")
+    log = (spark.read.schema(PREDICTION_LOG).parquet(predictions) if predictions
+           else read_table(spark, tables_dir, "prediction_log"))
     return lookup_predictions(lookups, log).select("lookup_id", "status", "minute", "log_id", *RESPONSE_VALUES)
 
 
