@@ -9,7 +9,7 @@ operator.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.operators.series import Series
@@ -32,6 +32,8 @@ INDICATOR_COLUMNS = (
 
 # Rows of history the widest indicator looks back over (beyond the current row).
 LOOKBACK = max(ROLLING_WINDOWS) - 1
+# The exact-cents path also reads the running total one row before the window.
+EXACT_LOOKBACK = max(ROLLING_WINDOWS)
 
 
 def _full(series: Series, func, x: Column, n: int) -> Column:
@@ -108,6 +110,113 @@ def add_indicators(df: DataFrame, series: Series, close: str = "close", volume:
     return out.withColumns(derived).drop("_volume_mean")
 
 
+# ------------------------------------------------------------ exact cents
+
+def _running(series: Series):
+    return Window.partitionBy(*series.keys).orderBy(*series.order).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _window_total(series: Series, prefix: str, n: int) -> Column:
+    """Sum over the last n rows from a running total: P[t] - P[t-n]."""
+    p = F.col(prefix)
+    return p - F.coalesce(F.lag(p, n, 0).over(series.window()), F.lit(0))
+
+
+def _ladder(df: DataFrame, series: Series, c: Column, top: int) -> DataFrame:
+    """Running max and min over the last 2^j rows, for 2^j up to ``top``.
+
+    Each rung combines the previous rung at t and at t - 2^(j-1), so a
+    window of w rows costs O(log w) lags per row instead of O(w).
+    """
+    df = df.withColumns({"_hi1": c, "_lo1": c})
+    size = 1
+    while size < top:
+        hi, lo = F.col(f"_hi{size}"), F.col(f"_lo{size}")
+        w = series.window()
+        df = df.withColumns({
+            f"_hi{2 * size}": F.greatest(hi, F.lag(hi, size).over(w)),
+            f"_lo{2 * size}": F.least(lo, F.lag(lo, size).over(w)),
+        })
+        size *= 2
+    return df
+
+
+def _rung(n: int) -> int:
+    size = 1
+    while size * 2 <= n:
+        size *= 2
+    return size
+
+
+def add_indicators_exact(df: DataFrame, series: Series, close: str = "close", volume: str = "volume",
+                         windows: tuple[int, ...] = ROLLING_WINDOWS) -> DataFrame:
+    """``add_indicators`` for prices that are whole cents, in O(n) per series.
+
+    Spark evaluates a moving frame by re-aggregating the whole frame for
+    every row (O(n*w)). Here sums, sums of squares and counts over a window
+    are differences of running totals in exact integer cents (``bigint`` and
+    ``decimal(38,0)``), so means and variances carry no rounding until the
+    final division, and max/min come from a ladder of power-of-two rungs.
+    Results agree with ``add_indicators`` to floating-point noise.
+    """
+    c = F.col(close)
+    cents = F.rint(c * F.lit(100.0)).cast("long")
+    prev = F.lag(F.col("_k"), 1).over(series.window())
+    run = _running(series)
+    base = df.withColumn("_k", cents).withColumns({
+        "_d": F.col("_k") - prev,
+        "_vol": F.col(volume).cast("decimal(38,0)"),
+    }).withColumns({
+        "_gain": F.when(F.col("_d").isNotNull(), F.greatest(F.col("_d"), F.lit(0))),
+        "_loss": F.when(F.col("_d").isNotNull(), F.greatest(-F.col("_d"), F.lit(0))),
+    })
+    k = F.col("_k")
+    totals = base.withColumns({
+        "_S": F.coalesce(F.sum(k).over(run), F.lit(0)),
+        "_Q": F.coalesce(F.sum(k.cast("decimal(38,0)") * k).over(run), F.lit(0)),
+        "_C": F.count(k).over(run),
+        "_G": F.coalesce(F.sum("_gain").over(run), F.lit(0)),
+        "_L": F.coalesce(F.sum("_loss").over(run), F.lit(0)),
+        "_D": F.count("_d").over(run),
+        "_V": F.coalesce(F.sum("_vol").over(run), F.lit(0)),
+        "_VC": F.count("_vol").over(run),
+    })
+    out = _ladder(totals, series, c, _rung(max(windows)))
+    cols: dict[str, Column] = {"log_return_1d": log_return(c, series)}
+    for n in windows:
+        full = _window_total(series, "_C", n) == F.lit(n)
+        s_n = _window_total(series, "_S", n)
+        q_n = _window_total(series, "_Q", n)
+        var = (F.lit(n) * q_n - s_n.cast("decimal(38,0)") * s_n).cast("double") / F.lit(float(n * (n - 1)))
+        r = _rung(n)
+        hi = F.greatest(F.col(f"_hi{r}"), F.lag(F.col(f"_hi{r}"), n - r).over(series.window()))
+        lo = F.least(F.col(f"_lo{r}"), F.lag(F.col(f"_lo{r}"), n - r).over(series.window()))
+        cols.update({
+            f"rolling_mean_{n}": F.when(full, s_n.cast("double") / F.lit(100.0 * n)),
+            f"rolling_std_{n}": F.when(full, F.sqrt(var) / F.lit(100.0)),
+            f"rolling_max_{n}": F.when(full, hi),
+            f"rolling_min_{n}": F.when(full, lo),
+        })
+    for m in MOMENTUM_LAGS:
+        cols[f"momentum_{m}d"] = momentum(c, series, m)
+    full_d = _window_total(series, "_D", RSI_PERIOD) == F.lit(RSI_PERIOD)
+    g = _window_total(series, "_G", RSI_PERIOD).cast("double") / F.lit(100.0 * RSI_PERIOD)
+    loss_mean = _window_total(series, "_L", RSI_PERIOD).cast("double") / F.lit(100.0 * RSI_PERIOD)
+    cols[f"rsi_{RSI_PERIOD}"] = F.when(
+        full_d, F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / (loss_mean + F.lit(EPS))))
+    full_v = _window_total(series, "_VC", VOLUME_WINDOW) == F.lit(VOLUME_WINDOW)
+    cols["_volume_mean"] = F.when(
+        full_v, _window_total(series, "_V", VOLUME_WINDOW).cast("double") / F.lit(float(VOLUME_WINDOW)))
+    out = out.withColumns(cols)
+    derived = {f"zscore_{n}": (c - F.col(f"rolling_mean_{n}")) / (F.col(f"rolling_std_{n}") + F.lit(EPS))
+               for n in windows}
+    derived["volume_spike"] = F.col(volume) / (F.col("_volume_mean") + F.lit(EPS))
+    lo_r, hi_r = F.col(f"rolling_min_{RANGE_WINDOW}"), F.col(f"rolling_max_{RANGE_WINDOW}")
+    derived[f"position_in_range_{RANGE_WINDOW}"] = (c - lo_r) / (hi_r - lo_r + F.lit(EPS))
+    helpers = [x for x in out.columns if x.startswith("_") and x not in df.columns]
+    return out.withColumns(derived).drop(*helpers)
+
+
 # The six model inputs the scorer serves, in order.
 SERVING_FEATURES = ["volume", "log_return_1d", "zscore_7", "rolling_std_30", "momentum_3d", "rsi_14"]
 

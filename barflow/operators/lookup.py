@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.calendar import calendar_parts, parse_day_first_minute
@@ -39,7 +39,7 @@ def lookup_predictions(lookups: DataFrame, predictions: DataFrame, text_col: str
         calendar_parts("_asked"))
     keys = ["symbol", *MINUTE_KEYS]
     wanted = asked.where(F.col("_asked").isNotNull()).select(*keys).distinct()
-    candidates = predictions.join(wanted, keys, "left_semi")
+    candidates = predictions.where(asked_days_filter(wanted)).join(wanted, keys, "left_semi")
     answers = first_prediction(candidates, keys)
     out = asked.join(answers, keys, "left").drop(*MINUTE_KEYS)
     status = (F.when(F.col("_asked").isNull(), F.lit("invalid"))
@@ -48,6 +48,27 @@ def lookup_predictions(lookups: DataFrame, predictions: DataFrame, text_col: str
     return out.withColumn("status", status).withColumnRenamed("_asked", "minute")
 
 
+# More distinct asked days than this and the day filter is left to the join.
+MAX_PRUNED_DAYS = 20_000
+
+
+def asked_days_filter(wanted: DataFrame) -> Column:
+    """A filter on the year/month/day partition columns naming the asked days.
+
+    The distinct days asked are bounded by the calendar (a few thousand at
+    most), so they are gathered to build a static partition filter: the scan
+    then lists and reads only those days' folders. Beyond ``MAX_PRUNED_DAYS``
+    the filter is dropped and the join alone restricts the rows.
+    """
+    days = wanted.select("year", "month", "day").distinct().limit(MAX_PRUNED_DAYS + 1).collect()
+    if len(days) > MAX_PRUNED_DAYS:
+        return F.lit(True)
+    if not days:
+        return F.lit(False)
+    names = [f"{r['year']}-{r['month']}-{r['day']}" for r in days]
+    return F.concat_ws("-", F.col("year"), F.col("month"), F.col("day")).isin(names)
+
+
 def lookup_prediction(predictions: DataFrame, symbol: str, minute_text: str) -> DataFrame:
     """One lookup with literal keys: the filters reach the scan, so a table
     partitioned by year, month and day reads only that day's folder."""

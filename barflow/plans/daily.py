@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.prices import conform_price
 from barflow.operators.clean import latest_per_key, normalize_columns, whole_number_check
-from barflow.operators.indicators import INDICATOR_COLUMNS, SERVING_FEATURES, add_indicators, add_serving_features
+from barflow.operators.indicators import INDICATOR_COLUMNS, SERVING_FEATURES, add_indicators_exact, add_serving_features
 from barflow.operators.labels import label_centered, label_forward, label_next_day
 from barflow.operators.series import Series
 from barflow.operators.splits import chronological_split as split_rows
@@ -132,7 +132,8 @@ def feature_rows(bars: DataFrame, label: str = "forward", series: Series = DAILY
     """All 26 indicators and a label, with incomplete rows dropped.
 
     ``label`` is 'forward' (the documented 3-day rise) or 'centered' (as
-    coded, which leaks ``log_return_1d``).
+    coded, which leaks ``log_return_1d``). Prices are whole cents, so the
+    O(n) exact-cents indicators apply.
     """
     if label == "forward":
         target = label_forward(series, 3)
@@ -140,7 +141,7 @@ def feature_rows(bars: DataFrame, label: str = "forward", series: Series = DAILY
         target = label_centered(series)
     else:
         raise ValueError(f"unknown label {label!r}")
-    out = add_indicators(bars, series).withColumn("target", target)
+    out = add_indicators_exact(bars, series).withColumn("target", target)
     return out.select(*FEATURE_TABLE_COLUMNS).dropna(how="any")
 
 

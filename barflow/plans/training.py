@@ -35,7 +35,7 @@ from barflow.operators.model import (
 from barflow.operators.splits import chronological_split, split_date_range, stratified_folds
 from barflow.plans.daily import build_feature_table, daily_bars, feature_rows
 from barflow.plans.serving import asof_features, validate_requests
-from barflow.session import scratch_path, shared_dir
+from barflow.session import ensure_checkpoint_dir, scratch_path, shared_dir
 from barflow.sources.sinks import append_predictions, read_predictions
 from barflow.sources.tables import read_table
 
@@ -72,6 +72,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, settings: BoostSett
     per year over both splits, and each split's first and last date.
     """
     path = path or model_path(spark, tables_dir, settings)
+    ensure_checkpoint_dir(spark)
     rows = split_table(spark, tables_dir)
     model = fit(rows.where(F.col("split") == "train"), settings)
     persist_model(spark, model, settings, path)
@@ -163,6 +164,7 @@ def training_folds(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
 def cross_validated_auc(spark: SparkSession, tables_dir: str, k: int = 5,
                         settings: BoostSettings = CV_SETTINGS) -> DataFrame:
     """Held-out AUC of a 100-tree model on each of k stratified folds."""
+    ensure_checkpoint_dir(spark)
     folds = training_folds(spark, tables_dir, k)
     stats, _ = fold_auc(folds, "fold", k, settings)
     return spark.createDataFrame(stats, "fold int, rows long, positives long, auc double")

@@ -82,3 +82,20 @@ def test_refine_previous_day_reads_only_its_partition(spark, tmp_root):
         "year = '2026' AND month = '09' AND day = '30'")
     plan = plan_text(rows)
     assert "PartitionFilters: [isnotnull(year" in plan and "(day#" in plan
+
+
+def test_exact_cents_indicators_equal_window_aggregates(spark):
+    import math
+    from barflow.operators.indicators import INDICATOR_COLUMNS, add_indicators, add_indicators_exact
+    from barflow.operators.series import Series
+    final = minute.final_bars(read_table(spark, SF, "minute_bars"))
+    series = Series(keys=("symbol",), order=("bar_time",))
+    cols = ["symbol", "bar_time", *INDICATOR_COLUMNS]
+    a = {(r.symbol, r.bar_time): r for r in add_indicators(final, series).select(*cols).collect()}
+    b = {(r.symbol, r.bar_time): r for r in add_indicators_exact(final, series).select(*cols).collect()}
+    assert a.keys() == b.keys()
+    for key, x in a.items():
+        for c in INDICATOR_COLUMNS:
+            u, v = x[c], b[key][c]
+            assert (u is None) == (v is None), (key, c)
+            assert u is None or math.isclose(u, v, rel_tol=1e-8, abs_tol=1e-8), (key, c, u, v)

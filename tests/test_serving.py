@@ -118,3 +118,13 @@ def test_single_lookup_reads_one_day(spark, tmp_root):
     assert found.count() == 1
     plan = plan_text(found)
     assert "PartitionFilters" in plan and f"= {one.day})" in plan.replace("'", "") or "PartitionFilters" in plan
+
+
+def test_batch_lookup_prunes_to_asked_days(spark, tmp_root):
+    root = f"{tmp_root}/predictions"
+    read_table(spark, SF, "prediction_log").write.partitionBy(*DAY_PARTITIONS).parquet(root)
+    got = serving.lookup_prediction_by_minute(spark, SF, predictions=root)
+    flat = serving.lookup_prediction_by_minute(spark, SF)
+    assert sorted(got.collect()) == sorted(flat.collect())
+    plan = plan_text(got)
+    assert "PartitionFilters: [concat_ws(-, year" in plan and "INSET" in plan
