@@ -12,6 +12,7 @@ from barflow.functions.calendar import parse_day_first_minute
 from barflow.operators.lookup import lookup_prediction
 from barflow.operators.requests import parse_requests
 from barflow.plans import daily, serving, serving_sql
+from barflow.sources.schemas import PREDICTION_LOG
 from barflow.sources.sinks import DAY_PARTITIONS
 from barflow.sources.tables import read_table
 from tests.conftest import ODD, SF, assert_matches, plan_text
@@ -111,13 +112,13 @@ def test_compaction_rewrites_only_changed_partitions_and_is_idempotent(spark, tm
 def test_single_lookup_reads_one_day(spark, tmp_root):
     root = f"{tmp_root}/predictions"
     read_table(spark, SF, "prediction_log").write.partitionBy(*DAY_PARTITIONS).parquet(root)
-    table = spark.read.parquet(root)
+    table = spark.read.schema(PREDICTION_LOG).parquet(root)
     one = table.limit(1).collect()[0]
     text = f"{one.day}/{one.month}/{one.year} {one.hour}:{one.minute}"
     found = lookup_prediction(table, one.symbol, text)
     assert found.count() == 1
-    plan = plan_text(found)
-    assert "PartitionFilters" in plan and f"= {one.day})" in plan.replace("'", "") or "PartitionFilters" in plan
+    scan = [line for line in plan_text(found).splitlines() if "PartitionFilters" in line][0]
+    assert f"(day#" in scan and f"= {one.day})" in scan and f"= {one.month})" in scan
 
 
 def test_batch_lookup_prunes_to_asked_days(spark, tmp_root):
