@@ -31,14 +31,19 @@ BACKFILL_RUN_DATE = "2026-11-02"
 
 # ---------------------------------------------------------------- daily bars
 
-def choose_daily_rows(exports: DataFrame) -> DataFrame:
+VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
+
+
+def choose_daily_rows(exports: DataFrame, values: tuple[str, ...] = VALUE_COLUMNS) -> DataFrame:
     """One vendor row per symbol and UTC day: the one from the latest export.
 
     Exact repeats collapse. The chosen row keeps its original timestamp as
     ``bar_ts`` and gets ``reason``: NULL if it can be conformed, otherwise why
-    it is refused.
+    it is refused. Only the listed ``values`` travel through the
+    aggregation, so the scan reads no other price columns.
     """
-    df = normalize_columns(exports).withColumn("day", F.to_date("date"))
+    df = normalize_columns(exports).select(
+        "symbol", "date", "exported_at", "dividends", "stock_splits", *values).withColumn("day", F.to_date("date"))
     chosen = latest_per_key(df, ["symbol", "day"], ["exported_at", "date"])
     return chosen.withColumn("reason", whole_number_check())
 
@@ -46,17 +51,22 @@ def choose_daily_rows(exports: DataFrame) -> DataFrame:
 def conform_daily(chosen: DataFrame) -> DataFrame:
     """Conformed daily bars of accepted rows: prices at cents, integer
     dividends and splits, plus the original timestamp ``bar_ts``."""
+    values = [conform_price(c).alias(c) if c != "volume" else F.col(c)
+              for c in VALUE_COLUMNS if c in chosen.columns]
     return (chosen.where(F.col("reason").isNull())
-                  .select("symbol", F.col("day").alias("date"),
-                          *[conform_price(c).alias(c) for c in ("open", "high", "low", "close")],
-                          "volume", F.col("dividends").cast("long").alias("dividends"),
+                  .select("symbol", F.col("day").alias("date"), *values,
+                          F.col("dividends").cast("long").alias("dividends"),
                           F.col("stock_splits").cast("long").alias("stock_splits"),
                           F.col("date").alias("bar_ts")))
 
 
-def daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The conformed daily bar layer (with ``bar_ts``) from the vendor exports."""
-    return conform_daily(choose_daily_rows(read_table(spark, tables_dir, "daily_history")))
+def daily_bars(spark: SparkSession, tables_dir: str, values: tuple[str, ...] = VALUE_COLUMNS) -> DataFrame:
+    """The conformed daily bar layer (with ``bar_ts``) from the vendor exports.
+
+    ``values`` limits the price and volume columns carried, for jobs that
+    need only some of them.
+    """
+    return conform_daily(choose_daily_rows(read_table(spark, tables_dir, "daily_history"), values))
 
 
 def backfill_daily_history(spark: SparkSession, tables_dir: str, run_date: str = BACKFILL_RUN_DATE,
@@ -106,7 +116,7 @@ def sample_request_bars(spark: SparkSession, tables_dir: str, n: int = 1, seed:
 
 def price_rise_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The coded centred label and the documented next-day and 3-day labels."""
-    bars = daily_bars(spark, tables_dir)
+    bars = daily_bars(spark, tables_dir, ("close",))
     return bars.select(
         "symbol", "date", "close",
         label_centered(DAILY).alias("label_as_coded"),
@@ -116,13 +126,13 @@ def price_rise_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_serving_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six serving features for every day of history; warm-up rows keep NULLs."""
-    bars = daily_bars(spark, tables_dir)
+    bars = daily_bars(spark, tables_dir, ("close", "volume"))
     return add_serving_features(bars, DAILY).select("symbol", "date", *SERVING_FEATURES)
 
 
 def model_inputs_and_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six model inputs and the label as coded, for days with complete inputs."""
-    bars = daily_bars(spark, tables_dir)
+    bars = daily_bars(spark, tables_dir, ("close", "volume"))
     out = add_serving_features(bars, DAILY).withColumn("target", label_centered(DAILY))
     cols = ["symbol", "date", *SERVING_FEATURES, "target"]
     return out.select(*cols).dropna(how="any")

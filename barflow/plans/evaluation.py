@@ -44,7 +44,8 @@ def realized_outcomes_of(log: DataFrame, bars: DataFrame) -> DataFrame:
     of ``bar_time``; NULL if that day has no bar or its future is unknown.
     """
     outcomes = bars.select("symbol", "date", label_forward(DAILY, 3).alias("target"))
-    logged = first_loggings(log).withColumn("date", F.to_date("bar_time"))
+    needed = log.select("log_id", "request_id", "symbol", "bar_time", "model_version", "score", "scored_at")
+    logged = first_loggings(needed).withColumn("date", F.to_date("bar_time"))
     return (logged.join(outcomes, ["symbol", "date"], "left")
                   .select("log_id", "request_id", "symbol", "bar_time", "model_version",
                           F.year("bar_time").alias("year"), "score", "target"))
@@ -52,7 +53,7 @@ def realized_outcomes_of(log: DataFrame, bars: DataFrame) -> DataFrame:
 
 def realized_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_table(spark, tables_dir, "prediction_log")
-    return realized_outcomes_of(log, daily_bars(spark, tables_dir))
+    return realized_outcomes_of(log, daily_bars(spark, tables_dir, ("close",)))
 
 
 def evaluated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def asof_features(history: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def request_features_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six serving features of each valid request, as the next bar of its history."""
-    return asof_features(daily_bars(spark, tables_dir), validate_score_requests(spark, tables_dir))
+    return asof_features(daily_bars(spark, tables_dir, ("close",)), validate_score_requests(spark, tables_dir))
 
 
 def lookup_prediction_by_minute(spark: SparkSession, tables_dir: str, predictions: str | None = None) -> DataFrame:

@@ -147,7 +147,8 @@ def score_requests_batch(spark: SparkSession, tables_dir: str, scored_at: str =
     """Score all requests and append them to a prediction table; return what was appended."""
     model, settings, _ = saved_model(spark, tables_dir)
     table = table or scratch_path(spark, "prediction_table")
-    out = score_requests(spark, daily_bars(spark, tables_dir), read_table(spark, tables_dir, "score_requests"),
+    out = score_requests(spark, daily_bars(spark, tables_dir, ("close",)),
+                         read_table(spark, tables_dir, "score_requests"),
                          model, settings, scored_at, quarantine=f"{table}_quarantine")
     append_predictions(out, table)
     return read_predictions(spark, table).where(F.col("scored_at") == scored_at).select(*SCORED_COLUMNS)
