@@ -14,7 +14,7 @@ from barflow.operators.series import with_positions
 
 THRESHOLDS = (0.3, 0.5)
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
-SCORE_BUCKETS = 1024
+SCORE_BUCKETS = 1 << 16
 
 
 def _count_if(cond: Column) -> Column:

@@ -10,13 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from barflow.functions.calendar import parse_request_timestamp
 
 REQUEST_FIELDS = ("Date", "Open", "High", "Low", "Close", "Volume")
 PRICE_FIELDS = ("Open", "High", "Low", "Close")
-BODY_AS_TEXT = StructType([StructField(f, StringType(), True) for f in REQUEST_FIELDS])
 
 # A plain decimal number, optionally signed, with an optional exponent.
 NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -47,9 +45,13 @@ def parse_requests(df: DataFrame, json_col: str = "body") -> DataFrame:
     ``error`` names the first problem found.
     """
     body = F.col(json_col)
-    parsed = F.from_json(body, BODY_AS_TEXT)
-    is_object = F.json_object_keys(body).isNotNull()
-    fields = {f: parsed.getField(f) for f in REQUEST_FIELDS}
+    # json_tuple parses each body once and yields every field as text
+    # (numbers as written, JSON null as NULL), however many expressions use it.
+    names = [f"_field_{f}" for f in REQUEST_FIELDS]
+    df = df.select("*", F.json_tuple(body, *REQUEST_FIELDS).alias(*names),
+                   F.json_object_keys(body).isNotNull().alias("_is_object"))
+    is_object = F.col("_is_object")
+    fields = {f: F.col(n) for f, n in zip(REQUEST_FIELDS, names)}
     prices = {f: _number(fields[f]) for f in PRICE_FIELDS}
     volume, volume_is_number = _whole_number(fields["Volume"])
     date = parse_request_timestamp(fields["Date"])
@@ -67,4 +69,4 @@ def parse_requests(df: DataFrame, json_col: str = "body") -> DataFrame:
     ok = F.col("error").isNull()
     typed = {"date": date, "open": prices["Open"], "high": prices["High"], "low": prices["Low"],
              "close": prices["Close"], "volume": volume}
-    return out.withColumns({"valid": ok, **{k: F.when(ok, v) for k, v in typed.items()}})
+    return out.withColumns({"valid": ok, **{k: F.when(ok, v) for k, v in typed.items()}}).drop(*names, "_is_object")
