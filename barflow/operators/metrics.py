@@ -14,6 +14,8 @@ from barflow.operators.series import with_positions
 
 THRESHOLDS = (0.3, 0.5)
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
+# Score buckets for running totals in the exact AUC: each group's bucket
+# table stays small while a bucket holds few distinct scores.
 SCORE_BUCKETS = 1 << 16
 
 

@@ -168,6 +168,7 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, k: int = 5,
     ensure_checkpoint_dir(spark)
     folds = training_folds(spark, tables_dir, k)
     stats, _ = fold_auc(folds, "fold", k, settings)
+    folds.unpersist()
     return spark.createDataFrame(stats, "fold int, rows long, positives long, auc double")
 
 
@@ -213,6 +214,7 @@ def train_early_stopping(spark: SparkSession, tables_dir: str, max_rounds: int =
         if stopped is not None or rounds >= max_rounds:
             break
         rounds = min(rounds * 2, max_rounds)
+    valid.unpersist()
     kept = replace(settings, max_iter=best)
     persist_model(spark, model, kept, f"{model_path(spark, tables_dir, settings)}-early-stopping")
     end = stopped or len(losses)
@@ -276,6 +278,7 @@ def select_features_rfecv(spark: SparkSession, tables_dir: str, k: int = 5, step
     chains = [*range(k), None]
     with ThreadPoolExecutor(max_workers=len(chains)) as pool:
         results = list(pool.map(lambda f: _elimination_path(folds, f, settings, step, min_features), chains))
+    folds.unpersist()
     per_fold = [scores for scores, _ in results[:k]]
     path = results[-1][1]
     sizes = sorted(per_fold[0])
