@@ -79,3 +79,15 @@ def lookup_prediction(predictions: DataFrame, symbol: str, minute_text: str) ->
     cond = ((F.col("symbol") == symbol) & (F.col("year") == f"{y:04d}") & (F.col("month") == f"{mo:02d}")
             & (F.col("day") == f"{d:02d}") & (F.col("hour") == f"{h:02d}") & (F.col("minute") == f"{mi:02d}"))
     return first_prediction(predictions.where(cond), ["symbol"]).select("log_id", *RESPONSE_VALUES)
+
+
+def prediction_response(df: DataFrame) -> DataFrame:
+    """The lookup response: the six features and the score as doubles.
+
+    A column missing from the logged rows answers 0.0, except ``volume``,
+    which is required. A NULL value is returned as NULL, not defaulted.
+    """
+    if "volume" not in df.columns:
+        raise ValueError("logged predictions need a volume column")
+    return df.select(*[(F.col(c) if c in df.columns else F.lit(0.0)).cast("double").alias(c)
+                       for c in RESPONSE_VALUES])

@@ -163,3 +163,10 @@ def score_positions(df: DataFrame, keys: list[str], order: list[str], bucket: Co
     sizes = positioned.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return (positioned.join(sizes, keys)
                       .withColumn("position", F.col("_i") / F.col("_n")).drop("_i", "_n"))
+
+
+def class_slice(df: DataFrame, split: str, positive: bool, split_col: str = "split",
+                target: str = "target") -> DataFrame:
+    """Rows of one split whose target is 1 (``positive``) or is not 1."""
+    is_pos = F.col(target) == 1
+    return df.where((F.col(split_col) == split) & (is_pos if positive else ~is_pos))

@@ -60,3 +60,9 @@ def stratified_folds(df: DataFrame, k: int = 5, target: str = "target", order: l
         bound = bound + (count_upto(o + m, f) - count_upto(o, f))
         fold = fold + F.when(j >= bound, 1).otherwise(0)
     return ranked.withColumn(out, fold.cast("int")).drop("_o", "_m", "_j")
+
+
+def union_splits(train: DataFrame, test: DataFrame, out: str = "split") -> DataFrame:
+    """Tag each side with its split and stack them by column name."""
+    return (train.withColumn(out, F.lit("train"))
+                 .unionByName(test.withColumn(out, F.lit("test")), allowMissingColumns=True))

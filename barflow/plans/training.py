@@ -304,3 +304,26 @@ def reselect_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold cross-validated recursive elimination over the 31 candidates,
     at least five kept, dropping three inputs per round."""
     return select_features_rfecv(spark, tables_dir, step=3, settings=RESELECTION_SETTINGS)
+
+
+# ------------------------------------------------------------ pipeline
+
+def training_pipeline(spark: SparkSession, tables_dir: str, run_selector: bool = False,
+                      generate_new_model: bool = False, settings: BoostSettings = MODEL_SETTINGS,
+                      selection_step: int = 1) -> DataFrame:
+    """The whole training run, with the two switches of the production config.
+
+    ``run_selector`` reselects the model inputs by cross-validated recursive
+    elimination instead of using the saved list; ``generate_new_model`` finds
+    the tree count by early stopping instead of using the saved one. Then the
+    model is trained, saved with its settings and evaluated. Returns the
+    scored evaluation table.
+    """
+    if run_selector:
+        chosen = select_features_rfecv(spark, tables_dir, step=selection_step)
+        features = tuple(r.feature for r in chosen.where("selected").collect())
+        settings = replace(settings, features=tuple(f for f in CANDIDATES if f in features))
+    if generate_new_model:
+        rounds = train_early_stopping(spark, tables_dir, settings=settings).first()["best_round"]
+        settings = replace(settings, max_iter=rounds)
+    return train_and_evaluate(spark, tables_dir, settings)

@@ -83,3 +83,38 @@ def test_interleaved_symbols_are_independent(spark):
     both = feature_rows(a.unionByName(b).orderBy(F.rand(3)).repartition(4), label="centered")
     alone = feature_rows(a, label="centered")
     assert sorted(both.where("symbol = 'A'").collect()) == sorted(alone.collect())
+
+
+def test_prediction_response_defaults_only_absent_columns(spark):
+    from barflow.operators.lookup import prediction_response
+    df = spark.createDataFrame([(10.0, None, 0.7)], "volume double, zscore_7 double, score double")
+    row = prediction_response(df).first()
+    assert row.volume == 10.0 and row.zscore_7 is None and row.score == 0.7
+    assert row.log_return_1d == 0.0 and row.rsi_14 == 0.0
+
+
+def test_flatten_quote_columns_one_row_per_ticker(spark):
+    from barflow.operators.clean import flatten_quote_columns
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 3, 5, 9, 7), (1.0, 2.0, 0.5, 1.5, 10), (3.0, 4.0, 2.5, 3.5, 20))],
+        "date timestamp, `BTC-USD` struct<open:double,high:double,low:double,close:double,volume:bigint>, "
+        "`ETH-USD` struct<open:double,high:double,low:double,close:double,volume:bigint>")
+    out = {r.symbol: r for r in flatten_quote_columns(df).collect()}
+    assert set(out) == {"BTC-USD", "ETH-USD"} and out["ETH-USD"].close == 3.5 and out["BTC-USD"].volume == 10
+
+
+def test_normalize_columns_lower_cases_and_underscores(spark):
+    from barflow.operators.clean import normalize_columns
+    df = spark.createDataFrame([(1, 2.0)], "`Date` int, `Stock Splits` double")
+    assert normalize_columns(df).columns == ["date", "stock_splits"]
+
+
+def test_union_splits_and_class_slice(spark):
+    from barflow.operators.metrics import class_slice
+    from barflow.operators.splits import union_splits
+    a = spark.createDataFrame([(1, 1), (2, 0)], "id int, target int")
+    b = spark.createDataFrame([(3, 1)], "id int, target int")
+    both = union_splits(a, b)
+    assert sorted(r.id for r in class_slice(both, "train", True).collect()) == [1]
+    assert sorted(r.id for r in class_slice(both, "train", False).collect()) == [2]
+    assert sorted(r.id for r in class_slice(both, "test", True).collect()) == [3]
