@@ -7,6 +7,7 @@ and default to a fresh folder under the shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,11 +79,13 @@ def backfill_daily_history(spark: SparkSession, tables_dir: str, run_date: str =
     as read back from storage.
     """
     root = root or scratch_path(spark, "daily_history")
-    chosen = choose_daily_rows(read_table(spark, tables_dir, "daily_history"))
+    chosen = choose_daily_rows(read_table(spark, tables_dir, "daily_history")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     bars = conform_daily(chosen).select(*[f.name for f in DAILY_BARS.fields])
     write_history_snapshot(bars, root, run_date)
     refused = refused_daily_rows(chosen)
     refused.write.mode("overwrite").parquet(f"{root}_quarantine/snapshot_date={run_date}")
+    chosen.unpersist()
     return read_history_snapshot(spark, root, run_date)
 
 

@@ -99,3 +99,10 @@ def test_exact_cents_indicators_equal_window_aggregates(spark):
             u, v = x[c], b[key][c]
             assert (u is None) == (v is None), (key, c)
             assert u is None or math.isclose(u, v, rel_tol=1e-8, abs_tol=1e-8), (key, c, u, v)
+
+
+def test_ingest_writes_a_bounded_number_of_files_per_day(spark, tmp_root):
+    import pathlib
+    minute.ingest_minute_bars(spark, SF, root=tmp_root)
+    days = [d for d in pathlib.Path(tmp_root).glob("year=*/month=*/day=*")]
+    assert days and max(len(list(d.glob("*.parquet"))) for d in days) <= minute.FILES_PER_DAY
