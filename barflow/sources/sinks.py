@@ -71,13 +71,17 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("year")
 
 
-def append_predictions(df: DataFrame, root: str) -> None:
+def append_predictions(df: DataFrame, root: str, files_per_day: int = 4) -> None:
     """Append scored rows to the prediction table, partitioned by year, month and day.
 
+    Rows are first clustered by day and a request-id bucket, so each day
+    folder gets at most ``files_per_day`` new files rather than one per task.
     Rows are not de-duplicated here; the streaming scorer skips request ids
     that are already logged, and ``compact_prediction_table`` removes re-runs.
     """
-    df.write.mode("append").partitionBy(*DAY_PARTITIONS).parquet(root)
+    bucket = F.pmod(F.xxhash64("request_id"), F.lit(files_per_day))
+    (df.repartition(*[F.col(c) for c in DAY_PARTITIONS], bucket)
+       .write.mode("append").partitionBy(*DAY_PARTITIONS).parquet(root))
 
 
 def read_predictions(spark: SparkSession, root: str, schema: StructType = SCORED_REQUESTS) -> DataFrame:
