@@ -21,11 +21,12 @@ from barflow.functions.calendar import calendar_parts
 from barflow.functions.prices import conform_price
 from barflow.operators.asof import features_from_tails, history_tails
 from barflow.operators.clean import PRICE_COLUMNS, conform_bars
+from barflow.operators.lookup import asked_days_filter
 from barflow.operators.model import BoostSettings
 from barflow.plans.minute import RAW_COLUMNS, close_problem
 from barflow.plans.serving import ASOF_COLUMNS, validate_requests
 from barflow.plans.training import score_request_features
-from barflow.sources.schemas import MINUTE_BARS, SCORE_REQUESTS
+from barflow.sources.schemas import MINUTE_BARS, SCORE_REQUESTS, SCORED_REQUESTS
 from barflow.sources.sinks import DAY_PARTITIONS, append_predictions
 
 PRODUCTION_TRIGGER = "2 minutes"
@@ -126,38 +127,53 @@ def stream_score_requests(spark: SparkSession, source: str, history: DataFrame,
 
     Each micro-batch validates its requests (invalid ones go to quarantine),
     computes as-of features against the history tails (computed once, before
-    the stream starts), skips request ids already in the prediction table or
-    in ``logged``, scores with the saved model and appends to the table. A
-    replayed batch finds its rows already logged and appends nothing.
+    the stream starts), skips request ids already in ``logged`` (gathered
+    once) or in the prediction table (read only in the batch's days), scores
+    with the saved model and appends to the table. A replayed batch finds its
+    rows already logged and appends nothing.
     """
     tails = history_tails(history.select("symbol", "bar_ts", "close")).cache()
     requests = read_landing(spark, source, SCORE_REQUESTS, max_files)
+    earlier = _logged_ids(spark, logged)
 
-    def already_logged() -> DataFrame:
-        ids = [df.select("request_id") for df in logged]
+    def logged_on(days: F.Column) -> DataFrame:
+        """Ids already in the prediction table, read only in the given days' folders.
+
+        A request is always logged under its own date, so a replayed or
+        re-sent request can only be found in its day's folder.
+        """
         try:
-            ids.append(spark.read.parquet(table).select("request_id"))
+            return spark.read.schema(SCORED_REQUESTS).parquet(table).where(days).select("request_id")
         except Exception:  # nothing has been logged yet
-            pass
-        out = ids[0] if ids else spark.createDataFrame([], "request_id long")
-        for other in ids[1:]:
-            out = out.unionByName(other)
-        return out.where(F.col("request_id").isNotNull())
+            return spark.createDataFrame([], "request_id long")
 
     def one_batch(batch: DataFrame, epoch: int) -> None:
-        parsed = validate_requests(batch.dropDuplicates(["request_id"]))
-        fresh = parsed.join(already_logged(), "request_id", "left_anti")
+        parsed = validate_requests(batch.dropDuplicates(["request_id"])).persist()
+        days = asked_days_filter(parsed.where(F.col("valid")).select(
+            *calendar_parts("date", ("year", "month", "day")).values()).toDF("year", "month", "day"))
+        fresh = (parsed.join(earlier, "request_id", "left_anti")
+                       .join(logged_on(days), "request_id", "left_anti"))
         fresh.where(~F.col("valid")).join(
             _read_or_empty(spark, quarantine, parsed.schema), "request_id", "left_anti"
         ).write.mode("append").parquet(quarantine)
         valid = fresh.where(F.col("valid")).select("request_id", "symbol", "date", "close", "volume")
         feats = features_from_tails(valid, tails).select(*ASOF_COLUMNS)
         append_predictions(score_request_features(feats, model, settings, clock()), table)
+        parsed.unpersist()
 
     writer = requests.writeStream.foreachBatch(one_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, every).start()
 
 
+def _logged_ids(spark: SparkSession, logged) -> DataFrame:
+    """Request ids of earlier logs, gathered once when the stream starts
+    (those tables do not change while it runs) and kept cached."""
+    ids = spark.createDataFrame([], "request_id long")
+    for df in logged:
+        ids = ids.unionByName(df.select(F.col("request_id").cast("long")))
+    return ids.where(F.col("request_id").isNotNull()).distinct().cache()
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path).select("request_id")

@@ -98,3 +98,22 @@ def test_stream_scoring_logs_each_request_once_and_matches_batch(spark, tmp_root
     assert sorted(out.select(*cols).collect()) == sorted(fresh.select(*cols).collect())
     assert serving.validate_score_requests(spark, SF).where("NOT valid").count() >= spark.read.parquet(
         f"{tmp_root}/q").count() > 0
+
+
+def test_stream_scoring_full_replay_appends_nothing(spark, tmp_root):
+    """Re-reading every arrival (a fresh checkpoint) logs no request twice."""
+    settings = replace(BoostSettings(), max_iter=3)
+    table = chronological_split(daily.feature_rows(daily.daily_bars(spark, SF)))
+    model = fit(table.where("split = 'train'"), settings)
+    history = daily.daily_bars(spark, SF, ("close",))
+    read_table(spark, SF, "score_requests").write.parquet(f"{tmp_root}/in")
+
+    def run(checkpoint):
+        jobs.stream_score_requests(spark, f"{tmp_root}/in", history, model, settings, f"{tmp_root}/table",
+                                   checkpoint, f"{tmp_root}/q", available_now=True).awaitTermination()
+
+    run(f"{tmp_root}/ck1")
+    first = read_predictions(spark, f"{tmp_root}/table").count()
+    run(f"{tmp_root}/ck2")
+    out = read_predictions(spark, f"{tmp_root}/table")
+    assert first > 0 and out.count() == first == out.select("request_id").distinct().count()
