@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -41,7 +41,6 @@ class BoostSettings:
     max_bins: int = 255
     seed: int = 42
     label: str = "target"
-    extra: dict = field(default_factory=dict)
 
     def fingerprint(self, *parts: str) -> str:
         text = json.dumps({"settings": asdict(self), "parts": parts}, sort_keys=True)
@@ -181,7 +180,3 @@ def fold_auc(train: DataFrame, fold_col: str, k: int, settings: BoostSettings, o
     with ThreadPoolExecutor(max_workers=min(workers, k)) as pool:
         results = list(pool.map(one, range(k)))
     return [r[0] for r in results], [r[1] for r in results]
-
-
-def with_features(settings: BoostSettings, features: list[str]) -> BoostSettings:
-    return replace(settings, features=tuple(features))
