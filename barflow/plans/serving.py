@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.records import to_json_records
 from barflow.operators.asof import request_features_asof as features_asof
-from barflow.operators.lookup import RESPONSE_VALUES, lookup_predictions
+from barflow.operators.lookup import RESPONSE_VALUES, asked_days_filter, lookup_predictions
 from barflow.operators.requests import parse_requests
 from barflow.plans.daily import daily_bars
 from barflow.plans.evaluation import first_loggings
@@ -72,21 +72,25 @@ def deduplicate_prediction_log(spark: SparkSession, tables_dir: str) -> DataFram
     return first_loggings(log).select(*log.columns)
 
 
-def compact_prediction_table(spark: SparkSession, root: str, staging: str | None = None) -> DataFrame:
+def compact_prediction_table(spark: SparkSession, root: str, staging: str | None = None,
+                             days: DataFrame | None = None) -> DataFrame:
     """Rewrite only the partitions of a prediction table that hold re-logged requests.
 
     A re-run logs a request again under the bar's own date, so duplicates
-    never span partitions. The kept rows of changed partitions are staged in
-    the shared folder first, because a table cannot be overwritten while it
-    is being read. Running it again changes nothing.
+    never span partitions. With ``days`` (year, month, day rows, e.g. the
+    days a scoring run appended to) only those folders are read and
+    considered. The kept rows of changed partitions are staged in the shared
+    folder first, because a table cannot be overwritten while it is being
+    read. Running it again changes nothing. Returns the whole table.
     """
-    table = spark.read.schema(PREDICTION_LOG).parquet(root)
+    whole = spark.read.schema(PREDICTION_LOG).parquet(root)
+    table = whole if days is None else whole.where(asked_days_filter(days))
     kept = first_loggings(table)
     dropped = table.join(kept.select("log_id"), "log_id", "left_anti")
     changed = dropped.select(*DAY_PARTITIONS).distinct()
     rewrite = kept.join(changed, DAY_PARTITIONS, "left_semi")
     if rewrite.select("log_id").limit(1).count() == 0:
-        return table
+        return whole
     staging = staging or scratch_path(spark, "prediction_compaction")
     rewrite.write.mode("overwrite").parquet(staging)
     overwrite_partitions(spark.read.schema(PREDICTION_LOG).parquet(staging), root, DAY_PARTITIONS)

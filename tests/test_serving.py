@@ -129,3 +129,16 @@ def test_batch_lookup_prunes_to_asked_days(spark, tmp_root):
     assert sorted(got.collect()) == sorted(flat.collect())
     plan = plan_text(got)
     assert "PartitionFilters: [concat_ws(-, year" in plan and "INSET" in plan
+
+
+def test_compaction_of_chosen_days_leaves_other_days(spark, tmp_root):
+    root = f"{tmp_root}/predictions"
+    log = read_table(spark, SF, "prediction_log")
+    log.write.partitionBy(*DAY_PARTITIONS).parquet(root)
+    day = log.groupBy(*DAY_PARTITIONS).count().orderBy(F.desc("count")).limit(1)
+    out = serving.compact_prediction_table(spark, root, days=day)
+    d = day.first()
+    on_day = (F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day)
+    expected = serving.deduplicate_prediction_log(spark, SF)
+    assert out.where(on_day).count() == expected.where(on_day).count()
+    assert out.where(~on_day).count() == log.where(~on_day).count()
