@@ -71,11 +71,12 @@ def daily_bars(spark: SparkSession, tables_dir: str, values: tuple[str, ...] = V
 
 
 def backfill_daily_history(spark: SparkSession, tables_dir: str, run_date: str = BACKFILL_RUN_DATE,
-                           root: str | None = None) -> DataFrame:
+                           root: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Conform the vendor exports and write one CSV history snapshot for ``run_date``.
 
-    Refused rows are left out of the snapshot and written to a quarantine
-    folder beside it (see ``quarantined_daily_rows``). Returns the snapshot
+    Refused rows are left out of the snapshot and written, per run date, to
+    ``quarantine`` (by default ``<root>_quarantine``; see
+    ``quarantined_daily_rows``). Returns the snapshot
     as read back from storage.
     """
     root = root or scratch_path(spark, "daily_history")
@@ -84,7 +85,8 @@ def backfill_daily_history(spark: SparkSession, tables_dir: str, run_date: str =
     bars = conform_daily(chosen).select(*[f.name for f in DAILY_BARS.fields])
     write_history_snapshot(bars, root, run_date)
     refused = refused_daily_rows(chosen)
-    refused.write.mode("overwrite").parquet(f"{root}_quarantine/snapshot_date={run_date}")
+    quarantine = quarantine or f"{root}_quarantine"
+    refused.write.mode("overwrite").parquet(f"{quarantine}/snapshot_date={run_date}")
     chosen.unpersist()
     return read_history_snapshot(spark, root, run_date)
 
