@@ -67,6 +67,11 @@ def stream_ingest_ticks(spark: SparkSession, source: str, root: str, checkpoint:
     good = conform_bars(files.where(close_problem().isNull())).withColumns(parts).select(*RAW_COLUMNS)
     bad = (files.withColumn("reason", close_problem()).where(F.col("reason").isNotNull())
                 .select("source_file", "symbol", "bar_time", "polled_at", "reason"))
+    # After the stateful step, cluster each micro-batch by day (or into one
+    # partition for the small quarantine) so a batch adds one file per day
+    # folder rather than one per state partition.
+    good = good.repartition(*DAY_PARTITIONS)
+    bad = bad.repartition(1)
     layer = _trigger(good.writeStream.format("parquet").partitionBy(*DAY_PARTITIONS)
                      .option("checkpointLocation", f"{checkpoint}/layer").option("path", root), available_now, every)
     held = _trigger(bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine")
@@ -87,7 +92,8 @@ def stream_deduplicate_ticks(spark: SparkSession, source: str, sink: str, checkp
     """
     bars = read_landing(spark, source, max_files=max_files)
     first = (bars.withWatermark("bar_time", delay).dropDuplicatesWithinWatermark(["symbol", "bar_time"]))
-    out = conform_bars(first).select("symbol", "bar_time", *PRICE_COLUMNS, "volume", "polled_at", "source_file")
+    out = (conform_bars(first).select("symbol", "bar_time", *PRICE_COLUMNS, "volume", "polled_at", "source_file")
+                              .repartition(F.to_date("bar_time")))
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
     return _trigger(writer, available_now, every).start()
 
@@ -106,7 +112,8 @@ def stream_daily_max_close(spark: SparkSession, source: str, sink: str, checkpoi
     bars = read_landing(spark, source, max_files=max_files).withWatermark("bar_time", delay)
     daily = (bars.groupBy("symbol", F.window("bar_time", "1 day").alias("w"))
                  .agg(F.max(conform_price("close")).alias("max_close"))
-                 .select("symbol", F.to_date(F.col("w.start")).alias("date"), "max_close"))
+                 .select("symbol", F.to_date(F.col("w.start")).alias("date"), "max_close")
+                 .repartition("date"))
     writer = (daily.writeStream.outputMode("append").format("parquet")
                    .option("checkpointLocation", checkpoint).option("path", sink))
     return _trigger(writer, available_now, every).start()
