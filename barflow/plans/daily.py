@@ -143,12 +143,14 @@ def model_inputs_and_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(*cols).dropna(how="any")
 
 
-def feature_rows(bars: DataFrame, label: str = "forward", series: Series = DAILY) -> DataFrame:
+def feature_rows(bars: DataFrame, label: str = "forward", series: Series = DAILY,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """All 26 indicators and a label, with incomplete rows dropped.
 
     ``label`` is 'forward' (the documented 3-day rise) or 'centered' (as
     coded, which leaks ``log_return_1d``). Prices are whole cents, so the
-    O(n) exact-cents indicators apply.
+    O(n) exact-cents indicators apply. ``carry`` names further columns of
+    ``bars`` to keep; they may be NULL without dropping the row.
     """
     if label == "forward":
         target = label_forward(series, 3)
@@ -157,7 +159,7 @@ def feature_rows(bars: DataFrame, label: str = "forward", series: Series = DAILY
     else:
         raise ValueError(f"unknown label {label!r}")
     out = add_indicators_exact(bars, series).withColumn("target", target)
-    return out.select(*FEATURE_TABLE_COLUMNS).dropna(how="any")
+    return out.select(*FEATURE_TABLE_COLUMNS, *carry).dropna(how="any", subset=FEATURE_TABLE_COLUMNS)
 
 
 def build_feature_table(spark: SparkSession, tables_dir: str, label: str = "forward",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.calendar import calendar_parts, run_stamps
+from barflow.operators.backtest import SIGNAL_THRESHOLDS, forward_returns, signal_returns
 from barflow.operators.indicators import INDICATOR_COLUMNS
 from barflow.operators.metrics import classification_report, roc_auc
 from barflow.operators.model import (
@@ -33,7 +34,7 @@ from barflow.operators.model import (
     try_load_model,
 )
 from barflow.operators.splits import chronological_split, split_date_range, stratified_folds
-from barflow.plans.daily import build_feature_table, daily_bars, feature_rows
+from barflow.plans.daily import DAILY, build_feature_table, daily_bars, feature_rows
 from barflow.plans.serving import asof_features, validate_requests
 from barflow.session import ensure_checkpoint_dir, scratch_path, shared_dir
 from barflow.sources.sinks import append_predictions, read_predictions
@@ -117,6 +118,22 @@ def score_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
                          threshold_signal("score", 0.5).alias("signal_05"))
 
 
+def signal_backtest_returns(spark: SparkSession, tables_dir: str,
+                            thresholds: tuple[float, ...] = SIGNAL_THRESHOLDS) -> DataFrame:
+    """Back-test the saved model's signals per symbol and calendar year.
+
+    Every complete history row is scored as in ``score_feature_table``; the
+    3-row forward return and best forward close are computed in the same
+    per-symbol window pass as the indicators, so no join is needed. Rows
+    whose future is not yet known are already left out by the label.
+    """
+    model, settings, _ = saved_model(spark, tables_dir)
+    bars = daily_bars(spark, tables_dir).withColumns(forward_returns(DAILY))
+    rows = feature_rows(bars, carry=("return_3d", "peak_return_3d"))
+    scored = predict(model, rows, settings.features).withColumn("year", F.year("date"))
+    return signal_returns(scored, ["symbol", "year"], thresholds)
+
+
 # ----------------------------------------------------------- scoring requests
 
 SCORED_COLUMNS = ["request_id", "symbol", "volume", "log_return_1d", "zscore_7", "rolling_std_30", "momentum_3d",

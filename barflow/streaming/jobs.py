@@ -67,11 +67,12 @@ def stream_ingest_ticks(spark: SparkSession, source: str, root: str, checkpoint:
     good = conform_bars(files.where(close_problem().isNull())).withColumns(parts).select(*RAW_COLUMNS)
     bad = (files.withColumn("reason", close_problem()).where(F.col("reason").isNotNull())
                 .select("source_file", "symbol", "bar_time", "polled_at", "reason"))
-    # After the stateful step, cluster each micro-batch by day (or into one
-    # partition for the small quarantine) so a batch adds one file per day
-    # folder rather than one per state partition.
+    # After the stateful step, cluster each micro-batch by day so a batch adds
+    # one file per day folder rather than one per state partition. The
+    # quarantine is clustered by bar day too: a broken source can make it
+    # large, so it is never funnelled into one task.
     good = good.repartition(*DAY_PARTITIONS)
-    bad = bad.repartition(1)
+    bad = bad.repartition(F.to_date("bar_time"))
     layer = _trigger(good.writeStream.format("parquet").partitionBy(*DAY_PARTITIONS)
                      .option("checkpointLocation", f"{checkpoint}/layer").option("path", root), available_now, every)
     held = _trigger(bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine")
