@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the daily jobs, used as test oracles.
+"""SQL statements (DuckDB dialect) for the daily jobs, used as test oracles.
 
 Each constant states what a job returns, written independently of the
 DataFrame code, over the source tables registered as views under their own

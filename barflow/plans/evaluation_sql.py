@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for evaluating logged predictions."""
+"""SQL statements (DuckDB dialect) for evaluating logged predictions."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the minute jobs, used as test oracles."""
+"""SQL statements (DuckDB dialect) for the minute jobs, used as test oracles."""
 
 from __future__ import annotations
 
