@@ -19,7 +19,7 @@ from barflow.operators.series import Series
 from barflow.operators.splits import chronological_split as split_rows
 from barflow.operators.splits import split_date_range
 from barflow.operators.splits import stratified_folds as fold_rows
-from barflow.session import scratch_path
+from barflow.session import ensure_checkpoint_dir, scratch_path
 from barflow.sources.schemas import DAILY_BARS
 from barflow.sources.sinks import read_feature_table, read_history_snapshot, write_feature_table, write_history_snapshot
 from barflow.sources.tables import read_table
@@ -196,6 +196,14 @@ def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stratified_folds(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Five unshuffled stratified folds over the pooled training rows."""
-    train = split_feature_rows(spark, tables_dir).where(F.col("split") == "train")
-    return fold_rows(train.select("symbol", "date", "target"), k=k).select("symbol", "date", "target", "fold")
+    """Five unshuffled stratified folds over the pooled training rows.
+
+    The fold rule reads the training rows three times (class sizes, bucket
+    counts and the rows themselves). Their keys and labels are checkpointed
+    to the shared folder once, so the indicators behind "complete row" are
+    computed once rather than in every branch.
+    """
+    ensure_checkpoint_dir(spark)
+    train = (split_feature_rows(spark, tables_dir).where(F.col("split") == "train")
+             .select("symbol", "date", "target").checkpoint())
+    return fold_rows(train, k=k).select("symbol", "date", "target", "fold")
