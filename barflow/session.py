@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+_named: set[str] = set()
+
 
 def build_session(master: str | None = None, app_name: str = "barflow",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -48,7 +50,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one job's output."""
-    return f"{shared_dir(spark)}/barflow/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/barflow/{name}-{uuid.uuid4().hex[:12]}"
+    _named.add(path)
+    return path
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -58,3 +62,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{base}/rdd")
     return base
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``scratch_path`` named in this run, once nothing reads it any more."""
+    if path not in _named:
+        raise ValueError(f"not a scratch folder of this run: {path}")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _named.discard(path)
