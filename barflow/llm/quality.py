@@ -119,7 +119,10 @@ def assess_quality(docs: DataFrame, weights: list[float]) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass all quality rules, unchanged."""
-    return assess_quality(docs, cell_weights(docs, labels)).where("kept").select("row.*")
+    judged = assess_quality(docs, cell_weights(docs, labels))
+    # a filter on kept would be moved below the counts, and compute each of them once more for every use
+    good = judged.select(F.explode_outer(F.when(F.col("kept"), F.array("row"))).alias("row"))
+    return good.where("row is not null").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
