@@ -7,8 +7,8 @@ similarity. Registers are joined in bands, documents that share a band are candi
 and a candidate pair counts only if its similarity, computed in full, is 0.8 or more.
 
 Texts that are equal are one node. A band shared by many nodes isn't turned into all
-of its pairs: each node is first held against one leader, and only pairs that are
-still in different groups, and whose sketches agree enough, are looked at after that.
+of its pairs: its nodes are held against one leader, the most central of them, and
+nodes that are similar to no leader meet again among themselves.
 """
 
 from __future__ import annotations
@@ -128,46 +128,46 @@ def different_bits(a: str, b: str) -> Column:
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes whose texts are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     found = texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     with_a = pairs.join(found.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     with_both = with_a.join(found.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(verified, "a long, b long").checkpoint()
 
 
+def links_to_leaders(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Similar pairs (a, b) in which ``a`` leads a band that ``b`` is in.
+
+    The leader of a band is its node with the most company over all of its own bands: in
+    a family of copies that is the text the others stem from, or one close to it.
+    """
+    banded = nodes.select(F.explode("bands").alias("band"), "node")
+    shared = banded.groupBy("band").count().where("count > 1")
+    members = banded.join(shared, "band").checkpoint()
+    company = members.groupBy("node").agg(F.sum("count").alias("company"))
+    leaders = members.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node")).alias("first")).select(
+        "band", F.col("first.node").alias("a"))
+    sketches = lambda name: nodes.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+    pairs = members.join(leaders, "band").where("node <> a").select("a", F.col("node").alias("b")).distinct().join(
+        sketches("a"), "a").join(sketches("b"), "b").where(
+        different_bits("sketch_a", "sketch_b") <= MOST_DIFFERENT_BITS).select("a", "b").checkpoint()
+    return similar_pairs(pairs, texts)
+
+
 def similar_nodes(texts: DataFrame) -> DataFrame:
-    """Groups the different texts (node, text) of a corpus: ``node`` and its ``component``, for nodes with links."""
+    """Groups the different texts (node, text) of a corpus: ``node`` and its ``component``, for nodes with links.
+
+    Nodes that no leader is similar to meet again among themselves, under leaders of
+    their own, until that links no more of them.
+    """
     nodes = texts.mapInArrow(sketched, SKETCHES).groupBy("node").agg(
         F.first("bands").alias("bands"), F.first("sketch").alias("sketch")).checkpoint()
-    banded = nodes.select(F.explode("bands").alias("band"), "node")
-    shared = banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    sketches = lambda name: nodes.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"))
-    members = banded.join(shared, "band").join(sketches("node"), "node").checkpoint()
-
-    led = members.where("node <> leader").groupBy("node", "leader").count().groupBy("node").agg(
-        F.max_by("leader", F.struct("count", "leader")).alias("a")).select("a", F.col("node").alias("b"))
-    led = led.join(sketches("a"), "a").join(sketches("b"), "b").where(
-        different_bits("sketch_a", "sketch_b") <= MOST_DIFFERENT_BITS).select("a", "b")
-    groups = connected_components(similar_pairs(led, texts))
-
-    label = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
-    grouped = members.join(label("node"), "node", "left").join(label("leader"), "leader", "left").select(
-        "band", "node", F.col("sketch_node").alias("sketch"), F.coalesce("node_group", "node").alias("group"),
-        F.coalesce("leader_group", "leader").alias("main"))
-    one = grouped.where("group <> main").alias("one")  # outside the group that leads its band
-    two = grouped.alias("two")
-    apart = one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.group") != F.col("two.group"))
-                     & ((F.col("two.group") == F.col("two.main")) | (F.col("one.node") < F.col("two.node")))
-                     & (different_bits("one.sketch", "two.sketch") <= MOST_DIFFERENT_BITS))
-    pairs = apart.select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
-    links = similar_pairs(pairs, texts)
-    joined = links.join(label("a"), "a", "left").join(label("b"), "b", "left").select(
-        F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b"))
-    merged = connected_components(joined).select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    late = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(groups, "node", "left_anti")
-    known = groups.union(late.select("node", F.col("node").alias("component")))
-    return known.join(merged, "component", "left").select(
-        "node", F.coalesce("merged", "component").alias("component")).checkpoint()
+    links = found = links_to_leaders(nodes, texts)
+    while not found.isEmpty():
+        linked = links.select(F.col("a").alias("node")).union(links.select("b"))
+        found = links_to_leaders(nodes.join(linked.distinct(), "node", "left_anti"), texts)
+        links = links.union(found)
+    return connected_components(links)
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
