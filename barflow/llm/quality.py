@@ -1,6 +1,6 @@
 r"""Quality rules for documents: plain counts, and how much a text reads like trusted ones.
 
-Words and word pairs are hashed into a fixed number of cells. The share of each
+Words, and words with the one that follows, are hashed into a fixed number of cells. The share of each
 cell among trusted documents against its share in the whole corpus gives a log
 ratio, and a document's score is the mean ratio of its own words and pairs. As
 it is a mean, long and short texts are held to the same threshold.
@@ -31,17 +31,13 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
-def followed(items: Column, by: int) -> tuple[Column, Column]:
-    """An array without its last ``by`` items, and without its first: each item beside a later one."""
-    length = F.greatest(F.size(items) - by, F.lit(0))
-    return F.slice(items, 1, length), F.slice(items, F.lit(by + 1), length)
+def next_word(i: Column, by: int = 1) -> Column:
+    """The hash of a word further on; null after the last one."""
+    return F.get("hashes", i + by)
 
 
-def grams_of(hashes: Column) -> Column:
-    """The cells of all words and of all pairs of neighbouring words."""
-    cell = F.lit(CELLS)
-    return F.concat(F.transform(hashes, lambda h: F.pmod(h, cell).cast("int")),
-                    F.zip_with(*followed(hashes, 1), lambda a, b: F.pmod(F.xxhash64(a, b), cell).cast("int")))
+def cell_of(*hashes: Column) -> Column:
+    return F.pmod(F.xxhash64(*hashes) if len(hashes) > 1 else hashes[0], F.lit(CELLS)).cast("int")
 
 
 def hashed_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -63,7 +59,9 @@ def cell_weights(docs: DataFrame, labels: DataFrame) -> list[float]:
         "doc_id", F.lit(1).alias("trusted"))
     # explode() would first filter empty arrays, and compute them again for that
     cells = hashed_words(docs.select("doc_id", "text").join(trusted.hint("shuffle_hash"), "doc_id", "left")).select(
-        F.explode_outer(grams_of(F.col("hashes"))).alias("cell"), F.col("row.trusted").alias("trusted"))
+        F.explode_outer(F.concat(F.transform("hashes", lambda h: cell_of(h)),
+                                 F.transform("hashes", lambda h, i: cell_of(h, next_word(i))))).alias("cell"),
+        F.col("row.trusted").alias("trusted"))
     cells = cells.where("cell is not null")
     counts = {r.cell: (r.seen, r.trusted) for r in cells.groupBy("cell").agg(
         F.count("*").alias("seen"), F.count("trusted").alias("trusted")).collect()}
@@ -80,17 +78,15 @@ def with_repeated_words(rows: DataFrame) -> DataFrame:
     that sorting the numbers brings equal windows together.
     """
     others = F.greatest(F.size("hashes") - 2, F.lit(0))
+    above = F.expr("shiftleft(-1L, length(bin(size(hashes))))")
     windows = F.transform(F.slice("hashes", 1, others), lambda h, i: F.xxhash64(
-        h, F.get("hashes", i + 1), F.get("hashes", i + 2)))
-    above = F.expr("shiftleft(-1L, length(bin(size(windows))))")
-    sorted_windows = F.sort_array(F.transform("windows", lambda h, i: h.bitwiseAND(F.col("above")).bitwiseOR(i)))
-    place = lambda x: x.bitwiseAND(F.bitwise_not("above")).cast("int")
-    equal = F.zip_with(*followed(F.col("sorted"), 1), lambda a, b: F.when(
-        a.bitwiseAND(F.col("above")) == b.bitwiseAND(F.col("above")), F.array(place(a), place(b))))
-    inside = F.transform("starts", lambda i: F.array(i, i + 1, i + 2))
-    return rows.withColumn("windows", windows).withColumn("above", above).withColumn("sorted", sorted_windows).withColumn(
-        "starts", F.flatten(F.filter(equal, lambda x: x.isNotNull()))).withColumn(
-        "repeated", F.size(F.array_distinct(F.flatten(inside))))
+        h, next_word(i), next_word(i, 2)).bitwiseAND(F.col("above")).bitwiseOR(i))
+    equal = lambda x, i: x.bitwiseXOR(F.get("windows", i)).bitwiseAND(F.col("above")) == 0
+    places = F.transform(F.filter("windows", lambda x, i: equal(x, i + 1) | equal(x, i - 1)),
+                         lambda x: x.bitwiseAND(F.bitwise_not("above")).cast("int"))
+    inside = F.flatten(F.transform(places, lambda i: F.array(i, i + 1, i + 2)))
+    return rows.withColumn("above", above).withColumn("windows", F.sort_array(windows)).withColumn(
+        "repeated", F.size(F.array_distinct(inside)))
 
 
 def assess_quality(docs: DataFrame, weights: list[float]) -> DataFrame:
@@ -103,14 +99,15 @@ def assess_quality(docs: DataFrame, weights: list[float]) -> DataFrame:
     ratio = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     long = lambda x: x.cast("long")
-    measured = with_repeated_words(hashed_words(docs)).withColumns({"lines": lines, "grams": grams_of(F.col("hashes"))})
+    measured = with_repeated_words(hashed_words(docs)).withColumn("lines", lines)
     counted = measured.select(
         "row", long(F.size("words")).alias("n_words"), long(F.length(F.array_join("words", ""))).alias("word_chars"),
         long(F.regexp_count("text", F.lit(SYMBOLS))).alias("n_symbols"),
         long(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         long(F.col("repeated")).alias("n_repeat_words"),
-        (F.aggregate("grams", F.lit(0.0), lambda total, cell: total + F.get(ratio, cell))
-         / F.greatest(F.size("grams"), F.lit(1))).alias("score"))
+        (F.aggregate(F.transform("hashes", lambda h, i: F.get(ratio, cell_of(h)) + F.get(ratio, cell_of(h, next_word(i)))),
+                     F.lit(0.0), lambda total, x: total + x)
+         / F.greatest(2 * F.size("hashes"), F.lit(1))).alias("score"))
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn(
