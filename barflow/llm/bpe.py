@@ -20,7 +20,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,13 @@ from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Distinct chunks that a Python worker keeps before it starts its table anew; bounds its memory.
-MOST_CHUNKS = 1_200_000
+MOST_CHUNKS = 800_000
 #: Characters of text whose new chunks are merged together.
-BATCH_CHARS = 16_000_000
+BATCH_CHARS = 8_000_000
+#: Rows that are decoded together.
+DECODED_ROWS = 500
+#: Chunks whose ids are written out together.
+PART_CHUNKS = 200_000
 #: Python's split() also cuts at these four, which are no white space to the vocabulary.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -191,22 +195,29 @@ class PairIndexEncoder:
             out.append(self._encode_chunks([text[at:]])[0])
         return np.concatenate(out)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts one after the other, and where each text starts. Null counts as empty."""
+    def chunk_rows(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Each text as numbers of its chunks, after learning the chunks that are new. Null counts as empty."""
         if len(self._chunks) > MOST_CHUNKS:
             self._forget()
         known, number = len(self._chunks), self._chunks.__getitem__
         rows = [np.fromiter(map(number, x), np.int32, len(x)) for x in (split_chunks(t) if t else () for t in texts)]
-        if len(self._chunks) > known:
-            new = list(self._chunks)[known:]
-            for i in range(0, len(new), 100_000):
-                ids, starts = self._encode_chunks(new[i:i + 100_000])
-                self._starts = np.concatenate([self._starts, starts[1:] + self._starts[-1]])
-                self._ids = np.concatenate([self._ids, ids])
+        new = islice(self._chunks, known, None)
+        while some := list(islice(new, 100_000)):
+            ids, starts = self._encode_chunks(some)
+            self._starts = np.concatenate([self._starts, starts[1:] + self._starts[-1]])
+            self._ids = np.concatenate([self._ids, ids])
+        return rows
+
+    def ids_of(self, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts given by their chunks, one after the other, and where each text starts."""
         lengths = np.fromiter(map(len, rows), np.int64, len(rows))
         ids, starts = gathered(self._ids, self._starts, np.concatenate([*rows, np.zeros(0, np.int32)]))
         return ids, starts[np.r_[0, np.cumsum(lengths)]]
 
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after the other, and where each text starts."""
+        return self.ids_of(self.chunk_rows(texts))
+
 
 @cache
 def encoder_for(vocabulary_json: str) -> PairIndexEncoder:
@@ -228,14 +239,24 @@ def gathered(values: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[
     return values[np.repeat(starts[rows] - to[:-1], lengths) + np.arange(to[-1])], to
 
 
+def cuts_of(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Runs of rows whose sizes add up to about ``most``."""
+    part = np.cumsum(sizes) // most
+    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(sizes)]
+    return (slice(i, j) for i, j in zip(cuts[:-1], cuts[1:]) if j > i)
+
+
 def encoded_parts(encoder: PairIndexEncoder, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Encodes a column in parts of about BATCH_CHARS characters: (rows, ids, where each row's ids start)."""
+    """Encodes a column in parts: (rows, ids, where each row's ids start).
+
+    New chunks are learned for BATCH_CHARS characters at once, and ids are written
+    out for PART_CHUNKS chunks at a time, so that neither grows with the column.
+    """
     sizes = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    part = np.cumsum(sizes) // BATCH_CHARS
-    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(texts)]
-    for i, j in zip(cuts[:-1], cuts[1:]):
-        if j > i:
-            yield slice(i, j), *encoder.encode(texts[i:j].to_pylist())
+    for batch in cuts_of(sizes, BATCH_CHARS):
+        rows = encoder.chunk_rows(texts[batch].to_pylist())
+        for part in cuts_of(np.fromiter(map(len, rows), np.int64, len(rows)), PART_CHUNKS):
+            yield slice(batch.start + part.start, batch.start + part.stop), *encoder.ids_of(rows[part])
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text",
@@ -270,16 +291,18 @@ def decode_documents(encoded: DataFrame, vocabulary: str, ids: str = "token_ids"
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = Tokenizer.from_str(shipped.value)
         tokens = pa.array([rules.id_to_token(i) for i in range(max(rules.get_vocab(True).values()) + 1)])
-        for batch in batches:
-            lists = batch.column(len(rest))
-            at, starts = lists.flatten(), np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0))]
-            inside = pc.and_(pc.greater_equal(at, 0), pc.less(at, len(tokens)))
-            words = tokens.take(pc.if_else(inside, at, None))
-            if words.null_count:
-                kept = np.r_[0, np.cumsum(words.is_valid().to_numpy(zero_copy_only=False))]
-                words, starts = words.drop_null(), kept[starts]
-            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words), " ")
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], joined], [*rest, text])
+        for whole in batches:
+            for first in range(0, len(whole), DECODED_ROWS):
+                batch = whole[first:first + DECODED_ROWS]
+                lists = batch.column(len(rest))
+                at, starts = lists.flatten(), np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0))]
+                inside = pc.and_(pc.greater_equal(at, 0), pc.less(at, len(tokens)))
+                words = tokens.take(pc.if_else(inside, at, None))
+                if words.null_count:
+                    kept = np.r_[0, np.cumsum(words.is_valid().to_numpy(zero_copy_only=False))]
+                    words, starts = words.drop_null(), kept[starts]
+                joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words), " ")
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], joined], [*rest, text])
 
     schema = ", ".join(f"`{x}` {encoded.schema[x].dataType.simpleString()}" for x in rest)
     return encoded.select(*rest, ids).mapInArrow(decode, f"{schema}, `{text}` string")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 
 WORDS = 5
 #: Bytes of text hashed together; they bound the memory of a task. A longer text is hashed alone.
-PART_BYTES = 4_000_000
+PART_BYTES = 1_900_000
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -20,7 +20,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
+@lru_cache(2)
 def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse, modulo 2**64, for texts of up to 2**bits bytes."""
     def up(x: int) -> np.ndarray:
