@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 # day/month/year hour:minute, each of day, month, hour, minute one or two
 # digits, a four-digit year and exactly one space.
-DAY_FIRST_MINUTE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+DAY_FIRST_MINUTE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
 
 # yyyy-MM-dd HH:mm:ss with a space or T, optionally Z or a +HH:MM / -HH:MM offset.
 REQUEST_TIMESTAMP = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(Z|[+-](?:0[0-9]|1[0-8]):[0-5][0-9])?$"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9])"
+    r"(Z|[+-](?:0[0-9]|1[0-8]):[0-5][0-9])?\z"
 )
 
 # Text formats of the calendar parts used as lookup and partition keys.

@@ -48,21 +48,14 @@ def lookup_predictions(lookups: DataFrame, predictions: DataFrame, text_col: str
     return out.withColumn("status", status).withColumnRenamed("_asked", "minute")
 
 
-# More distinct asked days than this and the day filter is left to the join.
-MAX_PRUNED_DAYS = 20_000
-
-
 def asked_days_filter(wanted: DataFrame) -> Column:
     """A filter on the year/month/day partition columns naming the asked days.
 
-    The distinct days asked are bounded by the calendar (a few thousand at
-    most), so they are gathered to build a static partition filter: the scan
-    then lists and reads only those days' folders. Beyond ``MAX_PRUNED_DAYS``
-    the filter is dropped and the join alone restricts the rows.
+    The distinct days asked are bounded by the calendar, so they are gathered to
+    build a static partition filter: the scan then lists and reads only those
+    days' folders.
     """
-    days = wanted.select("year", "month", "day").distinct().limit(MAX_PRUNED_DAYS + 1).collect()
-    if len(days) > MAX_PRUNED_DAYS:
-        return F.lit(True)
+    days = wanted.select("year", "month", "day").distinct().collect()
     if not days:
         return F.lit(False)
     names = [f"{r['year']}-{r['month']}-{r['day']}" for r in days]

@@ -12,6 +12,7 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -118,8 +119,10 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, BoostSett
 def try_load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, BoostSettings] | None:
     try:
         return load_model(spark, path)
-    except Exception:  # a model that was never saved, or only partly
-        return None
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # never saved
 
 
 # ------------------------------------------------------------ importance

@@ -17,7 +17,7 @@ REQUEST_FIELDS = ("Date", "Open", "High", "Low", "Close", "Volume")
 PRICE_FIELDS = ("Open", "High", "Low", "Close")
 
 # A plain decimal number, optionally signed, with an optional exponent.
-NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _LONG_MAX = 9223372036854775807
 
 
@@ -27,12 +27,23 @@ def _number(text: Column) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
+# A number without an exponent whose decimals are all zero.
+PLAIN_WHOLE = r"^\s*([+-]?[0-9]*)(?:\.0*)?\s*\z"
+
+
 def _whole_number(text: Column) -> tuple[Column, Column]:
-    """(value as BIGINT or NULL, is the text a number at all)."""
+    """(value as BIGINT or NULL, is the text a number at all).
+
+    Plain numbers are checked as text, since a decimal type would round long fractions first.
+    """
     is_num = text.rlike(NUMBER)
-    dec = F.when(is_num, F.trim(text).try_cast("decimal(38,18)"))
-    whole = dec.isNotNull() & (dec == F.floor(dec)) & (F.abs(dec) <= F.lit(_LONG_MAX))
-    return F.when(whole, dec.cast("long")), is_num
+    plain = F.when(text.rlike(r"^\s*[+-]?\.0+\s*\z"), F.lit(0)).otherwise(
+        F.regexp_extract(text, PLAIN_WHOLE, 1).try_cast("long"))
+    dec = F.trim(text).try_cast("decimal(38,18)")
+    lost = (dec == 0) & text.rlike(r"[1-9].*[eE]")  # a small fraction that the type rounds to 0
+    whole = ~lost & (dec == F.floor(dec)) & (F.abs(dec) <= F.lit(_LONG_MAX))
+    scaled = F.when(text.rlike("[eE]") & whole, dec.try_cast("long"))
+    return F.when(is_num, F.when(text.rlike(PLAIN_WHOLE), plain).otherwise(scaled)), is_num
 
 
 def parse_requests(df: DataFrame, json_col: str = "body") -> DataFrame:
@@ -45,11 +56,14 @@ def parse_requests(df: DataFrame, json_col: str = "body") -> DataFrame:
     ``error`` names the first problem found.
     """
     body = F.col(json_col)
-    # json_tuple parses each body once and yields every field as text
-    # (numbers as written, JSON null as NULL), however many expressions use it.
     names = [f"_field_{f}" for f in REQUEST_FIELDS]
-    df = df.select("*", F.json_tuple(body, *REQUEST_FIELDS).alias(*names),
-                   F.json_object_keys(body).isNotNull().alias("_is_object"))
+    # The parser stops at the end of the first value. Only a body that is one whole
+    # JSON value parses both inside an object and inside an array.
+    df = df.withColumn("_inside", F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))).withColumn(
+        "_is_object", F.col("_inside").isNotNull() & body.rlike(r"^\s*\{")
+        & F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull())
+    df = df.select("*", *(F.try_variant_get("_inside", f"$.body.{f}", "string").alias(n)
+                          for f, n in zip(REQUEST_FIELDS, names)))
     is_object = F.col("_is_object")
     fields = {f: F.col(n) for f, n in zip(REQUEST_FIELDS, names)}
     prices = {f: _number(fields[f]) for f in PRICE_FIELDS}
@@ -69,4 +83,4 @@ def parse_requests(df: DataFrame, json_col: str = "body") -> DataFrame:
     ok = F.col("error").isNull()
     typed = {"date": date, "open": prices["Open"], "high": prices["High"], "low": prices["Low"],
              "close": prices["Close"], "volume": volume}
-    return out.withColumns({"valid": ok, **{k: F.when(ok, v) for k, v in typed.items()}}).drop(*names, "_is_object")
+    return out.withColumns({"valid": ok, **{k: F.when(ok, v) for k, v in typed.items()}}).drop(*names, "_is_object", "_inside")

@@ -76,8 +76,8 @@ def compact_prediction_table(spark: SparkSession, root: str, staging: str | None
                              days: DataFrame | None = None) -> DataFrame:
     """Rewrite only the partitions of a prediction table that hold re-logged requests.
 
-    A re-run logs a request again under the bar's own date, so duplicates
-    never span partitions. With ``days`` (year, month, day rows, e.g. the
+    A request logged on several days stays only where it was logged first; a day
+    whose rows all go is left as an empty folder. With ``days`` (year, month, day rows, e.g. the
     days a scoring run appended to) only those folders are read and
     considered. The kept rows of changed partitions are staged in the shared
     folder first, because a table cannot be overwritten while it is being
@@ -89,11 +89,14 @@ def compact_prediction_table(spark: SparkSession, root: str, staging: str | None
     dropped = table.join(kept.select("log_id"), "log_id", "left_anti")
     changed = dropped.select(*DAY_PARTITIONS).distinct()
     rewrite = kept.join(changed, DAY_PARTITIONS, "left_semi")
-    if rewrite.select("log_id").limit(1).count() == 0:
-        return whole
+    emptied = changed.join(kept.select(*DAY_PARTITIONS).distinct(), DAY_PARTITIONS, "left_anti").collect()  # days only
     staging = staging or scratch_path(spark, "prediction_compaction")
     rewrite.write.mode("overwrite").parquet(staging)
     overwrite_partitions(spark.read.schema(PREDICTION_LOG).parquet(staging), root, DAY_PARTITIONS)
+    nothing = spark.createDataFrame([], PREDICTION_LOG).drop(*DAY_PARTITIONS)
+    for day in emptied:
+        folder = "/".join(f"{name}={day[name]}" for name in DAY_PARTITIONS)
+        nothing.write.mode("overwrite").parquet(f"{root}/{folder}")
     return spark.read.schema(PREDICTION_LOG).parquet(root)
 
 

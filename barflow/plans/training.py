@@ -233,7 +233,7 @@ def train_early_stopping(spark: SparkSession, tables_dir: str, max_rounds: int =
         rounds = min(rounds * 2, max_rounds)
     valid.unpersist()
     kept = replace(settings, max_iter=best)
-    persist_model(spark, model, kept, f"{model_path(spark, tables_dir, settings)}-early-stopping")
+    persist_model(spark, fit(fit_rows, kept), kept, f"{model_path(spark, tables_dir, settings)}-early-stopping")
     end = stopped or len(losses)
     rows = [(i + 1, float(losses[i]), best, end) for i in range(end)]
     return spark.createDataFrame(rows, "round int, valid_loss double, best_round int, stopped_round int")
@@ -312,19 +312,6 @@ def select_features_rfecv(spark: SparkSession, tables_dir: str, k: int = 5, step
                                        "mean_auc double")
 
 
-# Routine reselection: three inputs dropped per round with 50-tree models,
-# about a tenth of the fits of the full one-at-a-time search.
-RESELECTION_SETTINGS = replace(SELECTION_SETTINGS, max_iter=50)
-
-
-def reselect_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five-fold cross-validated recursive elimination over the 31 candidates,
-    at least five kept, dropping three inputs per round."""
-    return select_features_rfecv(spark, tables_dir, step=3, settings=RESELECTION_SETTINGS)
-
-
-# ------------------------------------------------------------ pipeline
-
 def training_pipeline(spark: SparkSession, tables_dir: str, run_selector: bool = False,
                       generate_new_model: bool = False, settings: BoostSettings = MODEL_SETTINGS,
                       selection_step: int = 1) -> DataFrame:

@@ -12,8 +12,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,7 +45,7 @@ def read_landing(spark: SparkSession, source: str, schema=MINUTE_BARS, max_files
     return reader.parquet(source)
 
 
-def unique_files(bars: DataFrame, delay: str = "1 hour") -> DataFrame:
+def unique_files(bars: DataFrame, delay: str = "3 days") -> DataFrame:
     """Drop a file landed twice (identical rows). State holds only the files
     landed within ``delay`` of the newest arrival."""
     return bars.withWatermark("polled_at", delay).dropDuplicatesWithinWatermark(["source_file"])
@@ -101,7 +102,7 @@ def stream_deduplicate_ticks(spark: SparkSession, source: str, sink: str, checkp
 
 # ----------------------------------------------------------- daily maxima
 
-def stream_daily_max_close(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = "1 hour",
+def stream_daily_max_close(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = "3 days",
                            available_now: bool = False, every: str = PRODUCTION_TRIGGER,
                            max_files: int | None = None) -> StreamingQuery:
     """Each symbol's maximum close per UTC day, emitted once the day has closed.
@@ -150,10 +151,7 @@ def stream_score_requests(spark: SparkSession, source: str, history: DataFrame,
         A request is always logged under its own date, so a replayed or
         re-sent request can only be found in its day's folder.
         """
-        try:
-            return spark.read.schema(SCORED_REQUESTS).parquet(table).where(days).select("request_id")
-        except Exception:  # nothing has been logged yet
-            return spark.createDataFrame([], "request_id long")
+        return _read_or_empty(spark, table, SCORED_REQUESTS, days)
 
     def one_batch(batch: DataFrame, epoch: int) -> None:
         parsed = validate_requests(batch.dropDuplicates(["request_id"])).persist()
@@ -182,8 +180,12 @@ def _logged_ids(spark: SparkSession, logged) -> DataFrame:
     return ids.where(F.col("request_id").isNotNull()).distinct().cache()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema, rows: Column | None = None) -> DataFrame:
+    """Request ids under ``path``; none if the folder does not exist yet. Any other failure is raised."""
     try:
-        return spark.read.schema(schema).parquet(path).select("request_id")
-    except Exception:  # the folder does not exist yet
+        found = spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "request_id long")
+    return (found if rows is None else found.where(rows)).select("request_id")
