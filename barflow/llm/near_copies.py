@@ -30,6 +30,8 @@ BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
 #: One bit of each register. At similarity 0.8 a tenth of them differ, and 4 standard deviations more are allowed.
 SKETCH_LONGS, MOST_DIFFERENT_BITS = REGISTERS // 64, 36
+#: Pairs whose nodes are broadcast to the texts.
+FEW_PAIRS = 50_000
 SKETCHES = "node long, bands array<long>, sketch array<long>"
 
 
@@ -127,8 +129,10 @@ def different_bits(a: str, b: str) -> Column:
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose texts are similar enough."""
+    """The checkpointed pairs (a, b) of nodes whose texts are similar enough."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    if pairs.count() <= FEW_PAIRS:
+        wanted = F.broadcast(wanted)  # a few MB at most; else the texts are shuffled to them
     found = texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     with_a = pairs.join(found.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     with_both = with_a.join(found.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
