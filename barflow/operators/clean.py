@@ -12,10 +12,14 @@ from barflow.functions.prices import conform_price, is_whole
 PRICE_COLUMNS = ("open", "high", "low", "close")
 
 
+def column_name(header: str) -> str:
+    """A vendor's header in lower case with ``_`` for spaces: ``Stock Splits`` is ``stock_splits``."""
+    return re.sub(r"\s+", "_", header.strip()).lower()
+
+
 def normalize_columns(df: DataFrame, time_index: str | None = None) -> DataFrame:
     """Lower-case column names, turn spaces into ``_`` and call the time index ``date``."""
-    names = [re.sub(r"\s+", "_", c.strip()).lower() for c in df.columns]
-    out = df.toDF(*names)
+    out = df.toDF(*map(column_name, df.columns))
     if time_index and time_index.lower() in out.columns and time_index.lower() != "date":
         out = out.withColumnRenamed(time_index.lower(), "date")
     return out
@@ -40,16 +44,12 @@ def conform_bars(df: DataFrame, prices: tuple[str, ...] = PRICE_COLUMNS) -> Data
     return df.withColumns({c: conform_price(F.col(c).cast("double")) for c in prices if c in df.columns})
 
 
-def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with a missing value in any (or any listed) column."""
-    return df.dropna(how="any", subset=subset)
-
-
 def latest_per_key(df: DataFrame, keys: list[str], ordering: list[str | Column]) -> DataFrame:
     """Keep, per key, the row that is largest in ``ordering`` (compared left to right).
 
-    This is one hash aggregation with ``max_by``: it combines map-side before
-    the shuffle, so a key repeated many times ships one row per task.
+    ``max_by`` combines map-side before the shuffle, so a key repeated many
+    times ships one row per task. Whole rows don't fit a hash aggregation: each
+    task sorts its rows by key first.
     """
     payload = [c for c in df.columns if c not in keys]
     order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in ordering])
@@ -65,23 +65,6 @@ def earliest_per_key(df: DataFrame, keys: list[str], ordering: list[str | Column
     return df.groupBy(*keys).agg(best).select(*keys, "_row.*")
 
 
-def append_bars(history: DataFrame, new: DataFrame) -> DataFrame:
-    """Stack two bar tables by column name, keeping duplicates; a column absent
-    on one side is NULL there."""
-    return history.unionByName(new, allowMissingColumns=True)
-
-
-def deduplicate_bars(bars: DataFrame, keys: list[str], arrival: str, tiebreak: str | None = None) -> DataFrame:
-    """Keep the last arrival per key (e.g. per symbol and minute)."""
-    ordering = [arrival] + ([tiebreak] if tiebreak else [])
-    return latest_per_key(bars, keys, ordering).select(*bars.columns)
-
-
-def select_columns(df: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
-    """Project the keys and the named columns, in order."""
-    return df.select(*keys, *names)
-
-
 def whole_number_check(dividends: str = "dividends", stock_splits: str = "stock_splits") -> Column:
     """Reason a daily bar is refused, or NULL when dividends and splits are whole.
 

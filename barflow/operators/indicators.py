@@ -160,7 +160,7 @@ def add_indicators_exact(df: DataFrame, series: Series, close: str = "close", vo
     Results agree with ``add_indicators`` to floating-point noise.
     """
     c = F.col(close)
-    cents = F.rint(c * F.lit(100.0)).cast("long")
+    cents = F.rint(c * F.lit(100.0)).try_cast("long")  # an infinite price counts as missing
     prev = F.lag(F.col("_k"), 1).over(series.window())
     run = _running(series)
     base = df.withColumn("_k", cents).withColumns({

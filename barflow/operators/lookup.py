@@ -58,7 +58,7 @@ def asked_days_filter(wanted: DataFrame) -> Column:
     days = wanted.select("year", "month", "day").distinct().collect()
     if not days:
         return F.lit(False)
-    names = [f"{r['year']}-{r['month']}-{r['day']}" for r in days]
+    names = ["-".join(part for part in r if part is not None) for r in days]  # as concat_ws skips NULLs
     return F.concat_ws("-", F.col("year"), F.col("month"), F.col("day")).isin(names)
 
 

@@ -64,12 +64,6 @@ def with_positions(df: DataFrame, keys: list[str], order: list[str], bucket: Col
              .drop("_offset", "_bucket"))
 
 
-def group_sizes(df: DataFrame, keys: list[str], out: str = "_n") -> DataFrame:
-    """Attach the row count of each group (an aggregation joined back)."""
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-    return df.join(sizes, keys)
-
-
 def to_blocks(df: DataFrame, keys: list[str], block_rows: int, back: int, ahead: int = 0,
               position: str = POSITION) -> DataFrame:
     """Cut positioned series into blocks and copy in the context windows need.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.prices import conform_price
-from barflow.operators.clean import latest_per_key, normalize_columns, whole_number_check
+from barflow.operators.clean import latest_per_key, whole_number_check
 from barflow.operators.indicators import INDICATOR_COLUMNS, SERVING_FEATURES, add_indicators_exact, add_serving_features
 from barflow.operators.labels import label_centered, label_forward, label_next_day
 from barflow.operators.series import Series
@@ -20,9 +20,9 @@ from barflow.operators.splits import chronological_split as split_rows
 from barflow.operators.splits import split_date_range
 from barflow.operators.splits import stratified_folds as fold_rows
 from barflow.session import ensure_checkpoint_dir, scratch_path
-from barflow.sources.schemas import DAILY_BARS
+from barflow.sources.schemas import DAILY_BARS, DAILY_HISTORY
 from barflow.sources.sinks import read_feature_table, read_history_snapshot, write_feature_table, write_history_snapshot
-from barflow.sources.tables import read_table
+from barflow.sources.tables import read_vendor_files
 
 DAILY = Series(keys=("symbol",), order=("date",))
 BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume"]
@@ -35,6 +35,11 @@ BACKFILL_RUN_DATE = "2026-11-02"
 VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
 
 
+def read_exports(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The vendor's daily exports (``daily_history.parquet`` or ``.csv``), whatever the case of their headers."""
+    return read_vendor_files(spark, f"{tables_dir.rstrip('/')}/daily_history.{fmt}", DAILY_HISTORY, fmt)
+
+
 def choose_daily_rows(exports: DataFrame, values: tuple[str, ...] = VALUE_COLUMNS) -> DataFrame:
     """One vendor row per symbol and UTC day: the one from the latest export.
 
@@ -43,7 +48,7 @@ def choose_daily_rows(exports: DataFrame, values: tuple[str, ...] = VALUE_COLUMN
     it is refused. Only the listed ``values`` travel through the
     aggregation, so the scan reads no other price columns.
     """
-    df = normalize_columns(exports).select(
+    df = exports.select(
         "symbol", "date", "exported_at", "dividends", "stock_splits", *values).withColumn("day", F.to_date("date"))
     chosen = latest_per_key(df, ["symbol", "day"], ["exported_at", "date"])
     return chosen.withColumn("reason", whole_number_check())
@@ -67,11 +72,12 @@ def daily_bars(spark: SparkSession, tables_dir: str, values: tuple[str, ...] = V
     ``values`` limits the price and volume columns carried, for jobs that
     need only some of them.
     """
-    return conform_daily(choose_daily_rows(read_table(spark, tables_dir, "daily_history"), values))
+    return conform_daily(choose_daily_rows(read_exports(spark, tables_dir), values))
 
 
 def backfill_daily_history(spark: SparkSession, tables_dir: str, run_date: str = BACKFILL_RUN_DATE,
-                           root: str | None = None, quarantine: str | None = None) -> DataFrame:
+                           root: str | None = None, quarantine: str | None = None,
+                           fmt: str = "parquet") -> DataFrame:
     """Conform the vendor exports and write one CSV history snapshot for ``run_date``.
 
     Refused rows are left out of the snapshot and written, per run date, to
@@ -80,7 +86,7 @@ def backfill_daily_history(spark: SparkSession, tables_dir: str, run_date: str =
     as read back from storage.
     """
     root = root or scratch_path(spark, "daily_history")
-    chosen = choose_daily_rows(read_table(spark, tables_dir, "daily_history")).persist(
+    chosen = choose_daily_rows(read_exports(spark, tables_dir, fmt)).persist(
         StorageLevel.MEMORY_AND_DISK)
     bars = conform_daily(chosen).select(*[f.name for f in DAILY_BARS.fields])
     write_history_snapshot(bars, root, run_date)
@@ -93,7 +99,7 @@ def backfill_daily_history(spark: SparkSession, tables_dir: str, run_date: str =
 
 def quarantined_daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bars refused because dividends or stock splits are not whole numbers."""
-    return refused_daily_rows(choose_daily_rows(read_table(spark, tables_dir, "daily_history")))
+    return refused_daily_rows(choose_daily_rows(read_exports(spark, tables_dir)))
 
 
 def refused_daily_rows(chosen: DataFrame) -> DataFrame:

@@ -6,11 +6,16 @@ told to replace: snapshots by run date, refined tables by partition.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barflow.operators.lookup import asked_days_filter
 from barflow.sources.schemas import DAILY_BARS, RAW_MINUTE_BARS, SCORED_REQUESTS
+from barflow.sources.tables import CSV_WRITE, read_options
 
 DAY_PARTITIONS = ["year", "month", "day"]
 
@@ -25,13 +30,39 @@ def write_history_snapshot(df: DataFrame, root: str, run_date: str) -> str:
     A rerun for the same run date replaces that snapshot and no other.
     """
     path = snapshot_path(root, run_date)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE).csv(path)
     return path
 
 
 def read_history_snapshot(spark: SparkSession, root: str, run_date: str,
                           schema: StructType = DAILY_BARS) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(snapshot_path(root, run_date))
+    return spark.read.schema(schema).options(**read_options("csv")).csv(snapshot_path(root, run_date))
+
+
+def by_day(df: DataFrame) -> DataFrame:
+    """Cluster rows by day before a write into day folders.
+
+    Tasks are sized from the data at run time: a small day is one file, and a day
+    that holds most of the rows is split over many tasks.
+    """
+    return df.hint("rebalance", *DAY_PARTITIONS)
+
+
+def not_stored(rows: DataFrame, root: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """Rows whose ``keys`` the table under ``root`` doesn't hold yet.
+
+    Equal keys share a day, so only the day folders of ``rows`` are read. A
+    table that doesn't exist yet holds nothing; any other failure is raised.
+    """
+    try:
+        table = rows.sparkSession.read.schema(schema).parquet(root)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rows
+    stored = table.where(asked_days_filter(rows)).select(*(F.col(k).alias(f"_stored_{k}") for k in keys))
+    same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys))
+    return rows.join(stored, same, "left_anti")
 
 
 def write_raw_minute_bars(df: DataFrame, root: str, fmt: str = "parquet") -> None:
@@ -39,20 +70,15 @@ def write_raw_minute_bars(df: DataFrame, root: str, fmt: str = "parquet") -> Non
 
     Spark names every file uniquely, so appends never overwrite each other.
     """
-    writer = df.write.mode("append").partitionBy(*DAY_PARTITIONS).format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.save(root)
+    options = CSV_WRITE if fmt == "csv" else {}
+    by_day(df).write.mode("append").partitionBy(*DAY_PARTITIONS).format(fmt).options(**options).save(root)
 
 
 def read_raw_minute_bars(spark: SparkSession, root: str, fmt: str = "parquet",
                          schema: StructType = RAW_MINUTE_BARS) -> DataFrame:
     """Read the raw minute layer. Partition columns are declared as text, so a
     zero-padded "09" reads back as "09", not 9."""
-    reader = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return reader.load(root)
+    return spark.read.schema(schema).format(fmt).options(**read_options(fmt)).load(root)
 
 
 def overwrite_partitions(df: DataFrame, root: str, partition_cols: list[str], fmt: str = "parquet") -> None:
@@ -71,17 +97,13 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("year")
 
 
-def append_predictions(df: DataFrame, root: str, files_per_day: int = 4) -> None:
+def append_predictions(df: DataFrame, root: str) -> None:
     """Append scored rows to the prediction table, partitioned by year, month and day.
 
-    Rows are first clustered by day and a request-id bucket, so each day
-    folder gets at most ``files_per_day`` new files rather than one per task.
     Rows are not de-duplicated here; the streaming scorer skips request ids
     that are already logged, and ``compact_prediction_table`` removes re-runs.
     """
-    bucket = F.pmod(F.xxhash64("request_id"), F.lit(files_per_day))
-    (df.repartition(*[F.col(c) for c in DAY_PARTITIONS], bucket)
-       .write.mode("append").partitionBy(*DAY_PARTITIONS).parquet(root))
+    by_day(df).write.mode("append").partitionBy(*DAY_PARTITIONS).parquet(root)
 
 
 def read_predictions(spark: SparkSession, root: str, schema: StructType = SCORED_REQUESTS) -> DataFrame:

@@ -1,10 +1,10 @@
 """Structured Streaming jobs: landing minute bars, de-duplicating the live
 feed, daily maxima under a watermark, and scoring requests as they arrive.
 
-Every job reads a folder of arriving files with a declared schema, keeps its
-progress in a checkpoint folder (so a restart resumes without losing or
-repeating input) and writes through an exactly-once file sink, or through
-``foreachBatch`` with writes that skip what a replayed batch already wrote.
+Every job reads a folder of arriving files with a declared schema and keeps
+its progress in a checkpoint folder, so a restart resumes without losing or
+repeating input. Jobs that store single rows skip what a replayed batch has
+already written.
 """
 
 from __future__ import annotations
@@ -12,24 +12,25 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow.functions.calendar import calendar_parts
 from barflow.functions.prices import conform_price
-from barflow.operators.asof import features_from_tails, history_tails
-from barflow.operators.clean import PRICE_COLUMNS, conform_bars
-from barflow.operators.lookup import asked_days_filter
+from barflow.operators.asof import request_features_asof
+from barflow.operators.clean import conform_bars, earliest_per_key
 from barflow.operators.model import BoostSettings
-from barflow.plans.minute import RAW_COLUMNS, close_problem
-from barflow.plans.serving import ASOF_COLUMNS, validate_requests
+from barflow.operators.requests import parse_requests
+from barflow.plans.minute import RAW_COLUMNS, store_minute_bars
+from barflow.plans.serving import ASOF_COLUMNS, PARSED_COLUMNS
 from barflow.plans.training import score_request_features
-from barflow.sources.schemas import MINUTE_BARS, SCORE_REQUESTS, SCORED_REQUESTS
-from barflow.sources.sinks import DAY_PARTITIONS, append_predictions
+from barflow.sources.schemas import MINUTE_BARS, RAW_MINUTE_BARS, SCORE_REQUESTS, SCORED_REQUESTS
+from barflow.sources.sinks import DAY_PARTITIONS, append_predictions, by_day, not_stored, write_raw_minute_bars
+from barflow.sources.tables import read_options
 
+MINUTE_KEY = ["symbol", "bar_time"]
 PRODUCTION_TRIGGER = "2 minutes"
 
 
@@ -37,66 +38,53 @@ def _trigger(writer, available_now: bool, every: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
 
 
-def read_landing(spark: SparkSession, source: str, schema=MINUTE_BARS, max_files: int | None = None) -> DataFrame:
-    """Stream the files landing in ``source`` (Parquet, declared schema)."""
-    reader = spark.readStream.schema(schema)
+def read_landing(spark: SparkSession, source: str, schema=MINUTE_BARS, max_files: int | None = None,
+                 fmt: str = "parquet") -> DataFrame:
+    """Stream the files landing in ``source`` (Parquet, or CSV with a header) with a declared schema."""
+    reader = spark.readStream.schema(schema).format(fmt).options(**read_options(fmt))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
-
-
-def unique_files(bars: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Drop a file landed twice (identical rows). State holds only the files
-    landed within ``delay`` of the newest arrival."""
-    return bars.withWatermark("polled_at", delay).dropDuplicatesWithinWatermark(["source_file"])
+    return reader.load(source)
 
 
 # ------------------------------------------------------------------ ingest
 
 def stream_ingest_ticks(spark: SparkSession, source: str, root: str, checkpoint: str, quarantine: str,
                         available_now: bool = False, every: str = PRODUCTION_TRIGGER,
-                        max_files: int | None = None) -> list[StreamingQuery]:
+                        max_files: int | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Continuously land cleaned minute bars by event date, and quarantine the rest.
 
-    Two queries share the source: usable bars go to the bar layer
-    (``year=/month=/day=`` of the bar's own time), bars without a usable close
-    to the quarantine. Both use Spark's file sink, which commits each batch
-    exactly once, and their own checkpoint.
+    Each micro-batch is stored as the batch job would store it. What was
+    landed before is looked up in the day folders the batch touches, so a file
+    is stored once however late it lands or often it is replayed, and no state
+    grows with the feed.
     """
-    files = unique_files(read_landing(spark, source, max_files=max_files))
-    parts = calendar_parts("bar_time", ("year", "month", "day"))
-    good = conform_bars(files.where(close_problem().isNull())).withColumns(parts).select(*RAW_COLUMNS)
-    bad = (files.withColumn("reason", close_problem()).where(F.col("reason").isNotNull())
-                .select("source_file", "symbol", "bar_time", "polled_at", "reason"))
-    # After the stateful step, cluster each micro-batch by day so a batch adds
-    # one file per day folder rather than one per state partition. The
-    # quarantine is clustered by bar day too: a broken source can make it
-    # large, so it is never funnelled into one task.
-    good = good.repartition(*DAY_PARTITIONS)
-    bad = bad.repartition(F.to_date("bar_time"))
-    layer = _trigger(good.writeStream.format("parquet").partitionBy(*DAY_PARTITIONS)
-                     .option("checkpointLocation", f"{checkpoint}/layer").option("path", root), available_now, every)
-    held = _trigger(bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine")
-                    .option("path", quarantine), available_now, every)
-    return [layer.start(), held.start()]
+    writer = (read_landing(spark, source, max_files=max_files, fmt=fmt).writeStream
+              .foreachBatch(lambda batch, _: store_minute_bars(batch, root, quarantine))
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, every).start()
 
 
 # ---------------------------------------------------------- de-duplication
 
-def stream_deduplicate_ticks(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = "3 days",
+def stream_deduplicate_ticks(spark: SparkSession, source: str, sink: str, checkpoint: str,
                              available_now: bool = False, every: str = PRODUCTION_TRIGGER,
-                             max_files: int | None = None) -> StreamingQuery:
+                             max_files: int | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Keep the first arrival per (symbol, bar_time) of the live feed.
 
-    State is bounded by the watermark on event time: a minute's key is
-    forgotten once the feed has moved ``delay`` past it, which covers the
-    feed's latest deliveries (up to three days).
+    Of several arrivals in one micro-batch the earliest polled stays, ties to
+    the smallest file name. Minutes of former batches are looked up in the day
+    folders the batch touches, so nothing is held between batches and a
+    delivery can't be too late to be recognised.
     """
-    bars = read_landing(spark, source, max_files=max_files)
-    first = (bars.withWatermark("bar_time", delay).dropDuplicatesWithinWatermark(["symbol", "bar_time"]))
-    out = (conform_bars(first).select("symbol", "bar_time", *PRICE_COLUMNS, "volume", "polled_at", "source_file")
-                              .repartition(F.to_date("bar_time")))
-    writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
+    def one_batch(batch: DataFrame, _: int) -> None:
+        first = conform_bars(earliest_per_key(batch, MINUTE_KEY, ["polled_at", "source_file"]))
+        parts = calendar_parts("bar_time", ("year", "month", "day"))
+        rows = first.withColumns(parts).select(*RAW_COLUMNS)
+        write_raw_minute_bars(not_stored(rows, sink, RAW_MINUTE_BARS, MINUTE_KEY), sink)
+
+    writer = (read_landing(spark, source, max_files=max_files, fmt=fmt).writeStream
+              .foreachBatch(one_batch).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, every).start()
 
 
@@ -127,7 +115,7 @@ def utc_now() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
 
 
-def stream_score_requests(spark: SparkSession, source: str, history: DataFrame, model: PipelineModel,
+def stream_score_requests(spark: SparkSession, source: str, history: Callable[[], DataFrame], model: PipelineModel,
                           settings: BoostSettings, table: str, checkpoint: str, quarantine: str,
                           logged: list[DataFrame] = (), clock: Callable[[], str] = utc_now,
                           available_now: bool = False, every: str = PRODUCTION_TRIGGER,
@@ -135,57 +123,33 @@ def stream_score_requests(spark: SparkSession, source: str, history: DataFrame,
     """Score requests as they arrive and log each request id once.
 
     Each micro-batch validates its requests (invalid ones go to quarantine),
-    computes as-of features against the history tails (computed once, before
-    the stream starts), skips request ids already in ``logged`` (gathered
-    once) or in the prediction table (read only in the batch's days), scores
-    with the saved model and appends to the table. A replayed batch finds its
-    rows already logged and appends nothing.
+    computes as-of features from the closes that ``history`` returns at that
+    moment, skips request ids already in ``logged`` or in the prediction table
+    (read only in the batch's days), scores with the saved model and appends
+    to the table. Only the history of the batch's symbols is prepared, and
+    nothing is held between batches. A replayed batch finds its rows already
+    logged and appends nothing.
     """
-    tails = history_tails(history.select("symbol", "bar_ts", "close")).cache()
-    requests = read_landing(spark, source, SCORE_REQUESTS, max_files)
-    earlier = _logged_ids(spark, logged)
-
-    def logged_on(days: F.Column) -> DataFrame:
-        """Ids already in the prediction table, read only in the given days' folders.
-
-        A request is always logged under its own date, so a replayed or
-        re-sent request can only be found in its day's folder.
-        """
-        return _read_or_empty(spark, table, SCORED_REQUESTS, days)
-
-    def one_batch(batch: DataFrame, epoch: int) -> None:
-        parsed = validate_requests(batch.dropDuplicates(["request_id"])).persist()
-        days = asked_days_filter(parsed.where(F.col("valid")).select(
-            *calendar_parts("date", ("year", "month", "day")).values()).toDF("year", "month", "day"))
-        fresh = (parsed.join(earlier, "request_id", "left_anti")
-                       .join(logged_on(days), "request_id", "left_anti"))
-        fresh.where(~F.col("valid")).join(
-            _read_or_empty(spark, quarantine, parsed.schema), "request_id", "left_anti"
-        ).write.mode("append").parquet(quarantine)
-        valid = fresh.where(F.col("valid")).select("request_id", "symbol", "date", "close", "volume")
-        feats = features_from_tails(valid, tails).select(*ASOF_COLUMNS)
+    def one_batch(batch: DataFrame, _: int) -> None:
+        parsed = parse_requests(batch.dropDuplicates(["request_id"]), "body").select(
+            *PARSED_COLUMNS, "received_at").persist()
+        fresh = parsed
+        ids = parsed.agg(F.min("request_id"), F.max("request_id")).first()
+        for log in logged:  # the range lets the scan skip row groups
+            seen = log.select(F.col("request_id").cast("long")).where(F.col("request_id").between(*map(F.lit, ids)))
+            fresh = fresh.join(seen, "request_id", "left_anti")
+        bad = fresh.where(~F.col("valid")).withColumns(calendar_parts("received_at", ("year", "month", "day")))
+        by_day(not_stored(bad, quarantine, bad.schema, ["request_id"])).write.mode("append").partitionBy(
+            *DAY_PARTITIONS).parquet(quarantine)
+        valid = fresh.where(F.col("valid")).withColumns(calendar_parts("date", ("year", "month", "day")))
+        valid = not_stored(valid, table, SCORED_REQUESTS, ["request_id"]).select(
+            "request_id", "symbol", "date", "close", "volume")
+        closes = history().select("symbol", "bar_ts", "close").join(
+            valid.select("symbol").distinct(), "symbol", "left_semi")
+        feats = request_features_asof(closes, valid).select(*ASOF_COLUMNS)
         append_predictions(score_request_features(feats, model, settings, clock()), table)
         parsed.unpersist()
 
+    requests = read_landing(spark, source, SCORE_REQUESTS, max_files)
     writer = requests.writeStream.foreachBatch(one_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, every).start()
-
-
-def _logged_ids(spark: SparkSession, logged) -> DataFrame:
-    """Request ids of earlier logs, gathered once when the stream starts
-    (those tables do not change while it runs) and kept cached."""
-    ids = spark.createDataFrame([], "request_id long")
-    for df in logged:
-        ids = ids.unionByName(df.select(F.col("request_id").cast("long")))
-    return ids.where(F.col("request_id").isNotNull()).distinct().cache()
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema, rows: Column | None = None) -> DataFrame:
-    """Request ids under ``path``; none if the folder does not exist yet. Any other failure is raised."""
-    try:
-        found = spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "request_id long")
-    return (found if rows is None else found.where(rows)).select("request_id")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from barflow.plans import daily, daily_sql
+from barflow.sources.tables import CSV_WRITE
 from tests.conftest import ODD, SF, assert_matches
 
 CASES = [
@@ -57,3 +60,30 @@ def test_sample_request_bars_are_real_bars_and_repeatable(spark):
         "low AS Low", "close AS Close", "volume AS Volume")
     assert picks.exceptAll(bars).count() == 0
     assert picks.count() == bars.select("symbol").distinct().count()
+
+
+VENDOR = ("Symbol string, Date timestamp, Open double, High double, Low double, Close double, Volume long, "
+          "Dividends double, `Stock Splits` double, Exported_At timestamp, Note string")
+
+
+def vendor_row(symbol, splits=0.0):
+    day = dt.datetime(2024, 3, 5)
+    return symbol, day, 1.0, 2.0, 0.5, 1.5, 7, 0.0, splits, day, "x"
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_vendor_headers_and_odd_symbols_survive(spark, tmp_root, fmt):
+    symbols = ["BTC", "BTC ", " BTC", "", None, "a\nb", 'q"x,']
+    rows = spark.createDataFrame([*map(vendor_row, symbols), vendor_row("split", 0.5)], VENDOR)
+    rows.write.format(fmt).options(**(CSV_WRITE if fmt == "csv" else {})).save(f"{tmp_root}/daily_history.{fmt}")
+    kept = daily.backfill_daily_history(spark, tmp_root, root=f"{tmp_root}/layer", fmt=fmt).collect()
+    assert sorted((r.symbol for r in kept), key=str) == sorted(symbols, key=str)
+    assert {(r.close, r.volume, r.stock_splits) for r in kept} == {(1.5, 7, 0)}
+    refused = spark.read.parquet(f"{tmp_root}/layer_quarantine").collect()
+    assert [(r.symbol, r.reason) for r in refused] == [("split", "fractional_stock_splits")]
+
+
+def test_a_vendor_file_without_a_declared_column_is_refused(spark, tmp_root):
+    spark.createDataFrame([vendor_row("BTC")], VENDOR).drop("Close").write.parquet(f"{tmp_root}/daily_history.parquet")
+    with pytest.raises(ValueError, match="close"):
+        daily.backfill_daily_history(spark, tmp_root)

@@ -87,6 +87,7 @@ def test_refine_previous_day_reads_only_its_partition(spark, tmp_root):
 def test_exact_cents_indicators_equal_window_aggregates(spark):
     import math
     from barflow.operators.indicators import INDICATOR_COLUMNS, add_indicators, add_indicators_exact
+    from barflow.operators.indicators import add_indicators_exact
     from barflow.operators.series import Series
     final = minute.final_bars(read_table(spark, SF, "minute_bars"))
     series = Series(keys=("symbol",), order=("bar_time",))
@@ -101,8 +102,18 @@ def test_exact_cents_indicators_equal_window_aggregates(spark):
             assert u is None or math.isclose(u, v, rel_tol=1e-8, abs_tol=1e-8), (key, c, u, v)
 
 
-def test_ingest_writes_a_bounded_number_of_files_per_day(spark, tmp_root):
+def test_ingest_writes_one_file_for_a_small_day_and_can_be_repeated(spark, tmp_root):
     import pathlib
-    minute.ingest_minute_bars(spark, SF, root=tmp_root)
+    first = minute.ingest_minute_bars(spark, SF, root=tmp_root).count()
     days = [d for d in pathlib.Path(tmp_root).glob("year=*/month=*/day=*")]
-    assert days and max(len(list(d.glob("*.parquet"))) for d in days) <= minute.FILES_PER_DAY
+    assert days and max(len(list(d.glob("*.parquet"))) for d in days) == 1
+    assert minute.ingest_minute_bars(spark, SF, root=tmp_root).count() == first > 0
+
+
+def test_an_infinite_price_counts_as_missing_in_indicators(spark):
+    from barflow.operators.indicators import add_indicators_exact
+    from barflow.operators.series import Series
+    rows = spark.range(60).selectExpr("'A' AS symbol", "date_add(date'2024-01-01', int(id)) AS date", "id AS volume",
+                                      "IF(id = 5, double('inf'), double(id + 1)) AS close")
+    out = add_indicators_exact(rows, Series(("symbol",), ("date",))).collect()
+    assert len(out) == 60 and sum(r.rolling_mean_7 is None for r in out) == 6 + 6
