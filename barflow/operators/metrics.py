@@ -14,9 +14,9 @@ from barflow.operators.series import with_positions
 
 THRESHOLDS = (0.3, 0.5)
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
-# Score buckets for running totals in the exact AUC: each group's bucket
-# table stays small while a bucket holds few distinct scores.
-SCORE_BUCKETS = 1 << 16
+# Ranges of values for running totals: each holds about as many distinct values
+# as any other, wherever the values crowd.
+RANGES = 256
 
 
 def _count_if(cond: Column) -> Column:
@@ -28,27 +28,45 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
+def value_bounds(values: DataFrame, value: str) -> Column:
+    """Bounds that cut the values into ranges of about equal size, as a constant array of fixed length."""
+    steps = [i / RANGES for i in range(1, RANGES)]
+    found = values.agg(F.percentile_approx(value, steps, 10 * RANGES)).first()[0]
+    return F.array(*map(F.lit, sorted(set(found or [])))).cast("array<double>")
+
+
+def totals_below(counts: DataFrame, by: list[str], value: str, n: str, bounds: Column) -> DataFrame:
+    """Add ``_below``: the sum of ``n`` over smaller values of the same group.
+
+    ``counts`` has one row per group and value. Totals run within one range of
+    values and start at the total of the ranges before, so no group is sorted
+    in one task. Rows without a value are left out.
+    """
+    ranged = counts.where(F.col(value).isNotNull()).withColumn(
+        "_b", F.size(F.filter(bounds, lambda bound: bound < F.col(value))))
+    earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*by, "_b").agg(F.sum(n).alias("_bn")).select(
+        *by, "_b", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_off"))
+    within = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(offsets, [*by, "_b"])
+                  .withColumn("_below", F.col("_off") + F.coalesce(F.sum(n).over(within), F.lit(0)))
+                  .drop("_b", "_off"))
+
+
 def roc_auc(df: DataFrame, by: list[str], score: str = "score", target: str = "target") -> DataFrame:
     """Exact area under the ROC curve per group, with ties counting one half.
 
     AUC is the share of (positive, negative) pairs where the positive scores
     higher. Rows are first reduced to (group, score) counts of positives p
     and negatives n; for each score, the negatives with a lower score are a
-    running total computed per score bucket and offset by the totals of
-    earlier buckets, so no group is ever sorted in one task.
+    running total (see ``totals_below``), so no group is ever sorted in one task.
 
     Returns ``by`` columns plus rows, positives and auc (NULL when a class
     is absent).
     """
     counts = (df.groupBy(*by, F.col(score).alias("_s"))
                 .agg(_count_if(F.col(target) == 1).alias("_p"), _count_if(F.col(target) == 0).alias("_n")))
-    counts = counts.withColumn("_b", F.floor(F.col("_s") * F.lit(SCORE_BUCKETS)))
-    per_bucket = counts.groupBy(*by, "_b").agg(F.sum("_n").alias("_bn"))
-    earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*by, "_b", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(*by, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (counts.join(offsets, [*by, "_b"])
-                    .withColumn("_below", F.col("_off") + F.coalesce(F.sum("_n").over(within), F.lit(0))))
+    ranked = totals_below(counts, by, "_s", "_n", value_bounds(df, score))
     # 2 * sum(p * (below + n/2)) is an exact integer.
     twice = F.sum(F.lit(2) * F.col("_p") * F.col("_below") + F.col("_p") * F.col("_n"))
     pos, neg = F.sum("_p"), F.sum("_n")
