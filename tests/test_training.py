@@ -102,3 +102,31 @@ def test_elimination_drops_least_split_first_in_order():
     feats = ["a", "b", "c", "d"]
     assert training.eliminate({"a": 3, "b": 0, "c": 0, "d": 1}, feats, 1, 2) == ["a", "c", "d"]
     assert training.eliminate({"a": 3, "b": 0, "c": 0, "d": 1}, feats, 3, 2) == ["a", "d"]
+
+
+def test_feature_search_ranks_every_candidate(spark):
+    found = training.select_features_rfecv(spark, SF, k=2, min_features=29, settings=replace(
+        training.SELECTION_SETTINGS, max_iter=2)).collect()
+    assert [r.feature for r in found] == list(training.CANDIDATES)
+    kept = [r for r in found if r.selected]
+    assert len(kept) == found[0].n_selected and 29 <= len(kept) <= 31
+    assert sorted(r.ranking for r in found if not r.selected) == list(range(2, 2 + len(found) - len(kept)))
+    assert 0 <= found[0].mean_auc <= 1
+
+
+def test_early_stopped_model_keeps_the_trees_up_to_its_best_round(spark):
+    rounds = training.train_early_stopping(spark, SF, max_rounds=8, patience=3, first_rounds=4, settings=SMALL).collect()
+    best = min(rounds, key=lambda r: (r.valid_loss, r.round)).round
+    model, settings = load_model(spark, f"{training.model_path(spark, SF, SMALL)}-early-stopping")
+    assert {r.best_round for r in rounds} == {best} and settings.max_iter == best
+    assert len(model.stages[-1].trees) == best
+
+
+def test_training_saves_its_reports(spark, tmp_root):
+    scored = training.train_and_evaluate(spark, SF, SMALL, tmp_root)
+    split = {r.split: r["count"] for r in scored.groupBy("split").count().collect()}
+    assert 0.75 < split["train"] / sum(split.values()) < 0.85
+    reports = {name: spark.read.parquet(f"{tmp_root}/reports/{name}").count()
+               for name in ("test_auc", "test_report", "auc_by_year", "split_dates")}
+    assert reports["test_auc"] == 1 and reports["split_dates"] == 2 and reports["test_report"] >= 2
+    assert reports["auc_by_year"] == scored.select("year").distinct().count()
