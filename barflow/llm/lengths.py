@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.bpe import encode_documents, vocabulary_path
+from barflow.session import ensure_checkpoint_dir
 
 #: Lengths that are summed together; the sums over such blocks are few even for very long documents.
 BLOCK = 1024
@@ -24,9 +25,10 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     a quantile q is the first length whose share reaches q; ``tokens_kept`` counts
     the tokens left when every document is cut to this length. Null lengths count as 0.
     """
+    ensure_checkpoint_dir(lengths.sparkSession)
     by_length = lengths.groupBy(F.coalesce(F.col(length), F.lit(0)).cast("long").alias("length")).agg(
         F.count("*").alias("documents")).withColumn("tokens", F.col("length") * F.col("documents")).withColumn(
-        "block", F.floor(F.col("length") / BLOCK))
+        "block", F.floor(F.col("length") / BLOCK)).checkpoint()  # read twice below; the lengths are found once
     sums = [("documents", "documents_at_least"), ("tokens", "tokens_at_least")]
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
