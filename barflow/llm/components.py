@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.session import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links (a, b): each ``node`` in one, with the smallest node of its group as ``component``.
@@ -13,15 +15,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     label of that label, so the number of rounds grows with the logarithm of the
     longest chain. Every round is checkpointed; nothing passes through the driver.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).union(links.select("a", "a")).union(
-        links.select("b", "b")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).checkpoint()
+    both = checkpointed(links.select("a", "b").union(links.select("b", "a")).union(links.select("a", "a")).union(
+        links.select("b", "b")).distinct())
+    labels = checkpointed(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("component"))
         further = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
         before = labels.select(F.col("node").alias("a"), F.col("component").alias("before"))
-        moved = near.join(further, "component").join(before, "a").select(
-            F.col("a").alias("node"), F.least("component", "further").alias("component"), "before").checkpoint()
+        moved = checkpointed(near.join(further, "component").join(before, "a").select(
+            F.col("a").alias("node"), F.least("component", "further").alias("component"), "before"))
         labels = moved.select("node", "component")
         if moved.where("component <> before").isEmpty():
             return labels

@@ -7,8 +7,9 @@ similarity. Registers are joined in bands, documents that share a band are candi
 and a candidate pair counts only if its similarity, computed in full, is 0.8 or more.
 
 Texts that are equal are one node. A band shared by many nodes isn't turned into all
-of its pairs: its nodes are held against one leader, the most central of them, and
-nodes that are similar to no leader meet again among themselves.
+of its pairs: its nodes are first held against one leader, the most central of them.
+Where that leaves several groups in a band, further nodes lead it, until every two of
+its nodes are in one group or have been compared.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barflow.llm.components import connected_components
 from barflow.llm.shingles import mixed, parts, weighted_shingles
-from barflow.session import ensure_checkpoint_dir
+from barflow.session import checkpointed, ensure_checkpoint_dir
 
 SIMILARITY = 0.8
 #: 32 bands of 6 registers find a pair of similarity 0.8 with probability 0.9999.
@@ -32,6 +33,8 @@ REGISTERS = BANDS * ROWS
 SKETCH_LONGS, MOST_DIFFERENT_BITS = REGISTERS // 64, 36
 #: Pairs whose nodes are broadcast to the texts.
 FEW_PAIRS = 50_000
+#: By this factor the nodes that lead a band at once grow from round to round.
+MORE_LEADERS = 8
 SKETCHES = "node long, bands array<long>, sketch array<long>"
 
 
@@ -139,39 +142,81 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(verified, "a long, b long").checkpoint()
 
 
-def links_to_leaders(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Similar pairs (a, b) in which ``a`` leads a band that ``b`` is in.
+def different_groups(members: DataFrame) -> DataFrame:
+    """Members of the bands that aren't settled, with the largest group of each band as ``main``.
 
-    The leader of a band is its node with the most company over all of its own bands: in
-    a family of copies that is the text the others stem from, or one close to it.
+    A band is settled once all its members outside of its largest group have led it.
     """
-    banded = nodes.select(F.explode("bands").alias("band"), "node")
-    shared = banded.groupBy("band").count().where("count > 1")
-    members = banded.join(shared, "band").checkpoint()
-    company = members.groupBy("node").agg(F.sum("count").alias("company"))
-    leaders = members.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node")).alias("first")).select(
-        "band", F.col("first.node").alias("a"))
-    sketches = lambda name: nodes.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"))
-    pairs = members.join(leaders, "band").where("node <> a").select("a", F.col("node").alias("b")).distinct().join(
-        sketches("a"), "a").join(sketches("b"), "b").where(
-        different_bits("sketch_a", "sketch_b") <= MOST_DIFFERENT_BITS).select("a", "b").checkpoint()
-    return similar_pairs(pairs, texts)
+    groups = members.groupBy("band", "group").agg(F.count("*").alias("n"), F.count_if(~F.col("led")).alias("waiting"))
+    largest = groups.groupBy("band").agg(
+        F.max(F.struct("n", "group", "waiting")).alias("most"), F.sum("waiting").alias("waiting"))
+    open_bands = largest.where("waiting > most.waiting").select("band", F.col("most.group").alias("main"))
+    return members.join(open_bands, "band")
 
 
 def similar_nodes(texts: DataFrame) -> DataFrame:
     """Groups the different texts (node, text) of a corpus: ``node`` and its ``component``, for nodes with links.
 
-    Nodes that no leader is similar to meet again among themselves, under leaders of
-    their own, until that links no more of them.
+    The first leader of a band is its node with the most company over all of its own
+    bands: in a family of copies that is the text the others stem from, or one close to
+    it. Then nodes outside of a band's largest group lead it, more of them each round.
     """
     nodes = texts.mapInArrow(sketched, SKETCHES).groupBy("node").agg(
         F.first("bands").alias("bands"), F.first("sketch").alias("sketch")).checkpoint()
-    links = found = links_to_leaders(nodes, texts)
-    while not found.isEmpty():
-        linked = links.select(F.col("a").alias("node")).union(links.select("b"))
-        found = links_to_leaders(nodes.join(linked.distinct(), "node", "left_anti"), texts)
-        links = links.union(found)
-    return connected_components(links)
+    banded = nodes.select(F.explode("bands").alias("band"), "node")
+    shared = banded.groupBy("band").count().where("count > 1")
+    members = banded.join(shared, "band").checkpoint()
+    company = members.groupBy("node").agg(F.sum("count").alias("company"))
+    leaders = members.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node")).alias("first")).select(
+        "band", F.col("first.node").alias("leader"))
+    sketches = lambda name: nodes.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+    tested = members.join(leaders, "band").where("node <> leader").select(
+        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct().join(
+        sketches("a"), "a").join(sketches("b"), "b").where(
+        different_bits("sketch_a", "sketch_b") <= MOST_DIFFERENT_BITS).select("a", "b").checkpoint()
+    groups = connected_components(similar_pairs(tested, texts))
+
+    led = F.col("leader").isNotNull()
+    members = checkpointed(different_groups(members.select("band", "node").join(groups, "node", "left").join(
+        leaders.withColumnRenamed("leader", "node").withColumn("leader", F.lit(True)), ["band", "node"], "left").select(
+        "band", "node", F.coalesce("component", "node").alias("group"), led.alias("led"))).join(
+        nodes.select("node", "sketch"), "node"))
+    joins, at_once = None, 1
+    while not members.isEmpty():
+        leaders = checkpointed(members.where("group <> main and not led").groupBy(
+            "band", F.pmod(F.xxhash64("node"), F.lit(at_once)).alias("part")).agg(
+            F.max(F.struct("node", "group", "sketch")).alias("leader")).select(
+            "band", F.col("leader.node").alias("leader"), F.col("leader.group").alias("leader_group"),
+            F.col("leader.sketch").alias("leader_sketch")))
+        apart = members.join(leaders, "band").where(F.col("group") != F.col("leader_group")).where(
+            different_bits("sketch", "leader_sketch") <= MOST_DIFFERENT_BITS)
+        first = F.col("node") < F.col("leader")
+        pairs = checkpointed(apart.select(
+            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"),
+            F.when(first, F.col("group")).otherwise(F.col("leader_group")).alias("group_a"),
+            F.when(first, F.col("leader_group")).otherwise(F.col("group")).alias("group_b")).distinct().join(
+            tested, ["a", "b"], "left_anti"))
+        members = members.drop("main").join(
+            leaders.select("band", F.col("leader").alias("node"), "leader"), ["band", "node"], "left").select(
+            "band", "node", "group", "sketch", (F.col("led") | led).alias("led"))
+        if not pairs.isEmpty():
+            tested = tested.union(pairs.select("a", "b"))
+            found = checkpointed(similar_pairs(pairs.select("a", "b"), texts).join(pairs, ["a", "b"]).select(
+                F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
+            if not found.isEmpty():
+                joins = joins.union(found) if joins else found
+                merged = connected_components(found).select(F.col("node").alias("group"), "component")
+                members = members.join(merged, "group", "left").withColumn(
+                    "group", F.coalesce("component", "group")).drop("component")
+        members = checkpointed(different_groups(members))
+        at_once *= MORE_LEADERS
+    if not joins:
+        return groups
+    merged = connected_components(joins)
+    late = merged.join(groups, "node", "left_anti")
+    return groups.join(merged.select(F.col("node").alias("component"), F.col("component").alias("merged")),
+                       "component", "left").select("node", F.coalesce("merged", "component").alias("component")).union(
+        late.select("node", "component")).checkpoint()
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -64,6 +64,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """A checkpoint for loops: it leaves behind the old plan's size estimate, whose digits double with each join."""
+    spark, done = df.sparkSession, df.checkpoint()._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(done.toJavaRDD(), done.schema()), spark)
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``scratch_path`` named in this run, once nothing reads it any more."""
     if path not in _named:

@@ -138,6 +138,26 @@ def test_near_copies_are_grouped_and_others_left_alone(spark):
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_of_copies_are_grouped_as_by_all_pairs(spark):
+    rng, texts, group = random.Random(4), [], {}
+    for family in range(60):
+        versions = [words(1000 + family, 200)]
+        while len(versions) < 25:  # each version edits a few words of an earlier one
+            version = list(rng.choice(versions))
+            for _ in range(rng.randint(2, 4)):
+                version[rng.randrange(200)] = f"new{rng.random()}"
+            versions.append(version)
+        runs = [near_copies.weighted_shingles([" ".join(x).encode()])[:2] for x in versions]
+        for k, one in enumerate(runs):
+            near = {group[len(texts) + i] for i in range(k)
+                    if near_copies.probability_jaccard(*one, *runs[i]) > near_copies.SIMILARITY - 1e-9}
+            group[len(texts) + k] = first = min(near, default=len(texts) + k)
+            group = {x: first if y in near else y for x, y in group.items()}
+        texts += [" ".join(x) for x in versions]
+    got = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(table(spark, texts)).collect()}
+    assert {k: (got[k], x) for k, x in group.items() if got[k] != x} == {}
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     bodies = [[" ".join(words(10 * k + i, 20)) for i in range(5)] for k in range(8)]
     notice = "Copyright {} by the makers of this page, all rights are theirs"
