@@ -6,8 +6,8 @@ follow each other under one name become a repeated group, elements that only som
 have become optional, and text becomes a slot that counts what it held. Wrappers of the
 same host align with each other in the same way, so each task folds its own pages first.
 
-The wrapper shows where a host keeps its articles: in the innermost element that holds
-most of the text, outside menus, adverts and the like.
+The wrapper shows where a host keeps its articles: in its article or main elements, or
+else in the innermost element with all text outside menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -43,8 +43,6 @@ AROUND_WORDS = re.compile(
     r"subscribe|share|sharing|social|related|recommended|widget|pagination|pager|login|search|contentinfo|complementary|"
     r"navigation)(?![a-z])", re.I)
 ARTICLE = re.compile(r"(?:article|main)(?![a-z-])")
-#: Share of a host's text that an element must hold to be where its articles are.
-MAIN_SHARE = 0.5
 #: Groups in which partial wrappers of a host are aligned before they all meet.
 FOLDS = 32
 #: Wrappers of all hosts together are broadcast up to this size.
@@ -194,9 +192,9 @@ def article_places(wrapper: dict) -> list[tuple[str, ...]]:
     if named:
         return sorted(set(named))
     node, path, whole = wrapper, (), text(wrapper)
-    while True:  # the innermost element with most of the text, but no single paragraph
+    while True:  # the innermost element with all of the text, but no single paragraph
         best = max(node["inner"], key=text, default=None)
-        if best is None or not best["inner"] or text(best) <= MAIN_SHARE * whole:
+        if best is None or not best["inner"] or text(best) < whole:
             return [path]
         node, path = best, (*path, best["name"])
 

@@ -32,6 +32,14 @@ def test_articles_without_what_surrounds_them(spark):
     assert page_wrappers.extract_articles(pages.limit(0)).count() == 0
 
 
+def test_articles_spread_over_several_elements():
+    page = ("<body><div class='menu'>Home</div><div class='page'><h1>Title</h1><div class='intro'><p>Four words of introduction"
+            "<p>and more</div><div class='story'><p>The story itself, which is longer<p>and goes on here</div></div></body>")
+    places = page_wrappers.article_places(page_wrappers.folded(page_wrappers.Reader(page).root))
+    assert page_wrappers.article_text(page, places).split("\n") == [
+        "Title", "Four words of introduction", "and more", "The story itself, which is longer", "and goes on here"]
+
+
 def test_alignment_finds_repeats_and_options():
     pages = ["<ul><li>a</li></ul><p>x</p>", "<p>x</p>", "<ul><li>a</li><li>b</li></ul><h2>s</h2><p>x</p><h2>s</h2><p>y</p>"]
     wrapper = page_wrappers.folded(page_wrappers.Reader(pages[0]).root)
