@@ -28,8 +28,11 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*)"
     r"(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 KIND = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-#: Elements whose content is no text of the page.
-UNREAD = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "head", "math"}
+#: Elements whose content is no text of the page, and where each ends. Tags within them don't count.
+UNREAD = {x: re.compile(rf"</{x}(?![^\s/>])[^>]*>", re.I) for x in (
+    "script", "style", "title", "noscript", "template", "svg", "iframe", "object", "canvas", "math")}
+#: The end of a tag that closes its own element; a slash may also end a value without quotes.
+SELF_CLOSING = re.compile(r"[\"']/\s*\Z|(?:\A|\s)[^\s=\"']*/\s*\Z")
 #: Elements that stand inside a line of text.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "mark", "q", "ruby", "rt", "rp", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
@@ -66,19 +69,21 @@ class Reader:
                 node = stack[-1][3] if stack else self.root
                 node["chars"] += len(block)
 
-        at, skip = 0, ""
-        for found in MARKUP.finditer(html):
+        at, open_ended = 0, set()
+        while found := MARKUP.search(html, at):
             name = (found["name"] or "").lower()
-            if skip:
-                if name == skip and found["end"]:
-                    skip, at = "", found.end()
-                continue
             text.append(html[at:found.start()])
             at = found.end()
-            if not name:
+            if not name or name == "head":  # a head may lack its end, and holds no text but in elements that aren't read
                 continue
             if name in UNREAD:
-                skip = "" if found["end"] else name
+                if not found["end"] and name not in open_ended and not SELF_CLOSING.search(found["more"]):
+                    if closing := UNREAD[name].search(html, at):
+                        at = closing.end()
+                    elif name in ("script", "style"):
+                        at = len(html)
+                    else:
+                        open_ended.add(name)  # without an end it can't be told from the page
                 continue
             if name in INLINE:
                 around = bool(kinds := words_of_kind(found["more"])) and bool(AROUND_WORDS.search(kinds))
@@ -105,8 +110,7 @@ class Reader:
             node = element(key)
             (stack[-1][3] if stack else self.root)["inner"].append(node)
             stack.append((name, key, around, node))
-        if not skip:
-            text.append(html[at:])
+        text.append(html[at:])
         settle()
 
 

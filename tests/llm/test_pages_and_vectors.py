@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from barflow.llm import neighbours, page_wrappers
 
@@ -32,6 +33,14 @@ def test_articles_without_what_surrounds_them(spark):
     assert page_wrappers.extract_articles(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("before", [
+    "<script>for(i=0;i<n;i++){f()}</script>", "<script>a = '<!--'</script>", "<svg/>", "<svg class='x' />",
+    "<script src=/a/>f()</script>", "<head><title>t</title><meta name=a>", "<head><title>t</title></head>", "<canvas>"])
+def test_text_after_elements_that_are_not_read(before):
+    page = f"<html>{before}<body><article><p>The text</article><script>g()</script></body></html>"
+    assert page_wrappers.article_text(page, [()]) == "The text"
+
+
 def test_articles_spread_over_several_elements():
     page = ("<body><div class='menu'>Home</div><div class='page'><h1>Title</h1><div class='intro'><p>Four words of introduction"
             "<p>and more</div><div class='story'><p>The story itself, which is longer<p>and goes on here</div></div></body>")
