@@ -40,9 +40,7 @@ ENTITIES = {
              r"(?:[ .-]?\d{2,4}){2,4}(?!\w)",
     "person": rf"\b(?:{TITLES})\b\.? (?P<value4>[^\W\d_a-z][^\W\d_]+(?:[ -][^\W\d_a-z][^\W\d_]+)?)",
 }
-#: Every entity but a person's name holds a digit or an @.
 PATTERN = re.compile("|".join(f"(?P<{name}>{found})" for name, found in ENTITIES.items()))
-MAY_HOLD = re.compile(rf"[0-9@]|\b(?:{TITLES})\b")
 #: Letters that take each other's place in names. Any other letter is replaced within its block of 32 code points.
 SMALL_CLASSES = [
     "aeiou", "bcdfghjklmnpqrstvwxz",
@@ -181,7 +179,7 @@ def replace_private_data(docs: DataFrame, key: str | None = None) -> DataFrame:
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(x, []) if x is None or not MAY_HOLD.search(x) else with_surrogates(x, secret)
+            rows = [(x, []) if x is None else with_surrogates(x, secret)
                     for x in batch.column(1).to_pylist()]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
             yield pa.RecordBatch.from_arrays(

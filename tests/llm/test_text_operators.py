@@ -187,6 +187,14 @@ def test_surrogates_keep_form_and_identity(spark):
     assert [rows[k + 2].text for k in range(len(ODD))] == ODD
 
 
+def test_surrogates_for_secrets_of_letters_only(spark):
+    # the password and the token are made up for this test
+    texts = ["password: correcthorse", "use ghp_abcdefghijklmnopqrstuv here"]
+    rows = surrogates.replace_private_data(table(spark, texts), "k").collect()
+    assert [[x["kind"] for x in r.entities] for r in rows] == [["secret"], ["service_token"]]
+    assert not any(x in r.text for r in rows for x in ("correcthorse", "abcdefghijklmnopqrstuv"))
+
+
 @pytest.mark.parametrize("size", [2, 3, 10, 1000])
 def test_surrogates_never_collide(size):
     other = surrogates.Permutation(b"key", size).other
