@@ -25,6 +25,11 @@ KEY_SETTING, DEFAULT_KEY = "spark.barflow.surrogateKey", "barflow"
 ROUNDS = 8
 #: Titles that come before a person's name, in English, German, French and Spanish.
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Se\u00f1or|Se\u00f1ora|Sr|Sra"
+#: A word of a name, such as Berg, McDonald or O'Neill.
+NAME = r"[^\W\d_a-z](?:['\u2019]?[^\W\d_])+"
+#: Phone numbers without a country code, as written in France, Germany, Britain and Spain.
+NATIONAL_PHONE = (r"(?<![\w.,+/-])(?:0[1-9](?:[ .-]?\d{2}){4}|01[567]\d{8,9}|(?=0(?:[ /-]?\d){8})0\d{2,4}[ /-]\d{3,8}(?:[ -]\d{1,5}){0,2}|"
+                  r"[6-9]\d{2}(?:(?:[ .-]\d{3}){2}|(?:[ .-]\d{2}){3}))(?![\w-]|[.,]\d)")
 #: What is looked for, the first that fits at a place wins. The group `value` is replaced, or else the whole match.
 ENTITIES = {
     "email": r"[\w.+-]+@\w[\w-]*(?:\.[\w-]+)*\.[A-Za-z]{2,}",
@@ -37,8 +42,8 @@ ENTITIES = {
     "social_security": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w.-])(?:\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5}|\d{13,19})(?![\w-])",
     "phone": r"(?<![\w.+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)|\d{3}(?=[ .-]\d{3}[ .-]\d{4}))"
-             r"(?:[ .-]?\d{2,4}){2,4}(?!\w)",
-    "person": rf"\b(?:{TITLES})\b\.? (?P<value4>[^\W\d_a-z][^\W\d_]+(?:[ -][^\W\d_a-z][^\W\d_]+)?)",
+             rf"(?:[ .-]?\d{{2,4}}){{2,4}}(?!\w)|{NATIONAL_PHONE}",
+    "person": rf"\b(?:{TITLES})\b\.? (?P<value4>{NAME}(?:[ -]{NAME})?)",
 }
 PATTERN = re.compile("|".join(f"(?P<{name}>{found})" for name, found in ENTITIES.items()))
 #: Letters that take each other's place in names. Any other letter is replaced within its block of 32 code points.
@@ -152,15 +157,33 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 
 
 def with_surrogates(text: str, key: bytes) -> tuple[str, list[dict]]:
-    """The text with all entities replaced, and where each stands in the new text."""
-    out, found, at, length = [], [], 0, 0
+    """The text with all entities replaced, and where each stands in the new text.
+
+    A name that follows a title anywhere in the text is replaced wherever it stands, also in part.
+    """
+    spans, names = [], {}
     for match in PATTERN.finditer(text):
         kind = next(name for name in ENTITIES if match[name] is not None)
         group = next((x for x in ("value", "value2", "value3", "value4") if match[x] is not None), kind)
-        if kind == "person" and not match[group].istitle():
-            continue
-        start, end = match.span(group)
-        new = surrogate(kind, match[group], key)
+        start, value = match.start(group), match[group]
+        if kind == "person":
+            first, *more = re.split(r"(?=[ -])", value)
+            if not first[0].isupper():
+                continue
+            value = first + "".join(x for x in more if x[1].isupper())
+        new = surrogate(kind, value, key)
+        spans.append((start, start + len(value), kind, new))
+        if kind == "person":
+            for old, other in [(value, new), *zip(re.split("[ -]", value), re.split("[ -]", new))]:
+                names.setdefault(old, other)
+                names.setdefault(old.upper(), other.upper())
+    if names:
+        mention = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?!\w)")
+        edges = [0, *(x for span in spans for x in span[:2]), len(text)]
+        spans += [(*x.span(), "person", names[x[0]]) for start, end in zip(edges[::2], edges[1::2])
+                  for x in mention.finditer(text, start, end)]
+    out, found, at, length = [], [], 0, 0
+    for start, end, kind, new in sorted(spans):
         out += [text[at:start], new]
         length += start - at + len(new)
         at = end

@@ -195,6 +195,25 @@ def test_surrogates_for_secrets_of_letters_only(spark):
     assert not any(x in r.text for r in rows for x in ("correcthorse", "abcdefghijklmnopqrstuv"))
 
 
+def test_surrogates_for_every_mention_of_a_name():
+    # the names are made up for this test
+    text = "Anna wrote. Mrs. Anna Berg came; Anna Berg left. Berg's dog, the Bergen line. Mr. McDonald and Mme O'Neill \u00e9taient l\u00e0"
+    new, entities = surrogates.with_surrogates(text, b"k")
+    given, family = re.search(r"Mrs\. (\w+) (\w+) came", new).groups()
+    assert new.startswith(f"{given} wrote. Mrs. {given} {family} came; {given} {family} left. {family}'s dog, the Bergen line.")
+    assert not re.search(r"\b(?:Anna|Berg|McDonald|O'Neill)\b", new) and new.endswith(" \u00e9taient l\u00e0")
+    assert [x["kind"] for x in entities] == ["person"] * 6
+
+
+@pytest.mark.parametrize("number", ["06 12 34 56 78", "0612345678", "030 12345678", "0176/1234567", "020 7946 0958", "612 34 56 78",
+                                    "912 345 678"])
+def test_surrogates_for_national_phone_numbers(number):
+    # the numbers are made up for this test
+    new, entities = surrogates.with_surrogates(f"Tel. {number}, 01-02-2020", b"k")
+    assert [(x["kind"], x["length"]) for x in entities] == [("phone", len(number))]
+    assert number not in new and new.endswith(", 01-02-2020")
+
+
 @pytest.mark.parametrize("size", [2, 3, 10, 1000])
 def test_surrogates_never_collide(size):
     other = surrogates.Permutation(b"key", size).other
