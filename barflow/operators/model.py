@@ -1,96 +1,59 @@
-"""Gradient-boosted tree classifiers with MLlib: fit, score, persist, inspect.
+"""Classifiers of boosted trees: settings, fits, scores, storage and input importance.
 
-The model is a ``Pipeline`` of a ``VectorAssembler`` and a ``GBTClassifier``;
-the feature vector exists only at that boundary. Every fit is a distributed
-MLlib job; the driver only sees model metadata and metric summaries.
+The trees grow in ``barflow.operators.boosting``. A fitted model is small and travels with the scoring tasks.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
+import numpy as np
+import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.operators.indicators import SERVING_FEATURES
-from barflow.operators.metrics import roc_auc
+from barflow.operators.boosting import TREES, BoostedTrees, BoostSettings, boost_each, models_of, tree_rows
 
+# Rows scored at a time: their places in all trees stay in the processor's cache.
+SCORED_ROWS = 4096
 
-@dataclass(frozen=True)
-class BoostSettings:
-    """Settings of the boosted-tree classifier.
 
-    The defaults are the production model: 358 trees, learning rate 0.01,
-    at least 20 rows per leaf, no row or column sampling, seed 42. MLlib
-    grows trees level by level; depth 4 keeps every tree within 16 leaves,
-    inside the 31-leaf bound of the production settings.
-    """
+def fit(df: DataFrame, settings: BoostSettings) -> BoostedTrees:
+    """One model from all complete rows; it doesn't depend on their order or layout."""
+    rows = df.withColumns({"_model": F.lit("model"), "_valid": F.lit(False)})
+    return boost_each(rows, {"model": settings}).get("model", BoostedTrees(settings.features, 0.0, ()))
 
-    features: tuple[str, ...] = tuple(SERVING_FEATURES)
-    max_iter: int = 358
-    step_size: float = 0.01
-    max_depth: int = 4
-    min_instances_per_node: int = 20
-    max_bins: int = 255
-    seed: int = 42
-    label: str = "target"
-
-    def fingerprint(self, *parts: str) -> str:
-        text = json.dumps({"settings": asdict(self), "parts": parts}, sort_keys=True)
-        return hashlib.sha1(text.encode()).hexdigest()[:16]
-
-
-def classifier_pipeline(settings: BoostSettings) -> Pipeline:
-    """Assembler plus boosted trees. NULL inputs become NaN in the vector;
-    scores of such rows are set to NULL by ``predict``."""
-    assembler = VectorAssembler(inputCols=list(settings.features), outputCol="_features", handleInvalid="keep")
-    gbt = GBTClassifier(
-        labelCol=settings.label, featuresCol="_features", predictionCol="_prediction", lossType="logistic",
-        maxIter=settings.max_iter, stepSize=settings.step_size, maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_instances_per_node, minInfoGain=0.0, maxBins=settings.max_bins,
-        subsamplingRate=1.0, featureSubsetStrategy="all", seed=settings.seed)
-    gbt.setProbabilityCol("_probability").setRawPredictionCol("_raw")
-    return Pipeline(stages=[assembler, gbt])
-
-
-def training_rows(df: DataFrame, settings: BoostSettings, order: list[str] | None = None) -> DataFrame:
-    """Complete training rows in a layout fixed by their content.
-
-    Rows are hash-partitioned on their key and sorted within partitions, so
-    the partial sums MLlib adds up, and hence the model, do not depend on the
-    order the input arrived in.
-    """
-    order = order or ["symbol", "date"]
-    cols = [*order, *settings.features, settings.label]
-    complete = df.select(*cols).dropna(how="any")
-    return complete.repartition(*[F.col(c) for c in order]).sortWithinPartitions(*order)
 
+def score_rows(models: dict[str, BoostedTrees], df: DataFrame, by: Column) -> DataFrame:
+    """Add ``score``: the probability of class 1 by the model that ``by`` names; NULL without a model or an input."""
+    columns = sorted({c for m in models.values() for c in m.features})
+
+    @F.pandas_udf("double")
+    def score(name: pd.Series, inputs: pd.DataFrame) -> pd.Series:
+        out = pd.Series(float("nan"), index=name.index)
+        for key, rows in inputs.groupby(name):
+            for i in range(0, len(rows) if key in models else 0, SCORED_ROWS):
+                part = rows.iloc[i:i + SCORED_ROWS]
+                margins = models[key].margins(part[list(models[key].features)].to_numpy(dtype=float).T)
+                out[part.index] = 1 / (1 + np.exp(-margins))
+        return out
 
-def fit(df: DataFrame, settings: BoostSettings, order: list[str] | None = None) -> PipelineModel:
-    return classifier_pipeline(settings).fit(training_rows(df, settings, order))
+    inputs = F.struct(*[F.col(c).cast("double").alias(c) for c in columns])
+    complete = F.lit(True)
+    for c in columns:
+        complete = complete & F.col(c).isNotNull()
+    return df.withColumn("score", F.when(complete, score(by, inputs)))
 
 
-def predict(model: PipelineModel, df: DataFrame, features: tuple[str, ...] | list[str]) -> DataFrame:
+def predict(model: BoostedTrees, df: DataFrame, features: tuple[str, ...] | list[str]) -> DataFrame:
     """Add ``score`` (probability of class 1) and ``pred`` (score > 0.5).
 
     The score is NULL exactly when a model input is NULL; ``pred`` is then 0.
     """
-    complete = F.lit(True)
-    for c in features:
-        complete = complete & F.col(c).isNotNull()
-    scored = model.transform(df)
-    score = F.when(complete, vector_to_array("_probability")[1])
-    return (scored.withColumn("score", score)
-                  .withColumn("pred", F.when(F.col("score") > 0.5, 1).otherwise(0))
-                  .drop("_features", "_raw", "_probability", "_prediction"))
+    return score_rows({"model": model}, df, F.lit("model")).withColumn(
+        "pred", F.when(F.col("score") > 0.5, 1).otherwise(0))
 
 
 def threshold_signal(score: Column | str, threshold: float) -> Column:
@@ -101,22 +64,22 @@ def threshold_signal(score: Column | str, threshold: float) -> Column:
 
 # ----------------------------------------------------------- persistence
 
-def persist_model(spark: SparkSession, model: PipelineModel, settings: BoostSettings, path: str) -> None:
-    """Save the fitted pipeline and, beside it, its feature list and settings."""
-    model.write().overwrite().save(f"{path}/pipeline")
+def persist_model(spark: SparkSession, model: BoostedTrees, settings: BoostSettings, path: str) -> None:
+    """Save the trees, one row each, and beside them the input list and settings."""
+    spark.createDataFrame(tree_rows("model", model), TREES).coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
     meta = spark.createDataFrame([(json.dumps(asdict(settings), sort_keys=True),)], "settings string")
     meta.coalesce(1).write.mode("overwrite").json(f"{path}/settings")
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, BoostSettings]:
+def load_model(spark: SparkSession, path: str) -> tuple[BoostedTrees, BoostSettings]:
     """Load a model saved by ``persist_model`` together with its settings."""
-    row = spark.read.json(f"{path}/settings").first()
-    raw = json.loads(row["settings"])
-    raw["features"] = tuple(raw["features"])
-    return PipelineModel.load(f"{path}/pipeline"), BoostSettings(**raw)
+    raw = json.loads(spark.read.json(f"{path}/settings").first()["settings"])
+    settings = BoostSettings(**{**raw, "features": tuple(raw["features"])})
+    trees = spark.read.schema(TREES).parquet(f"{path}/trees").toPandas()
+    return models_of(trees, {"model": settings.features})["model"], settings
 
 
-def try_load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, BoostSettings] | None:
+def try_load_model(spark: SparkSession, path: str) -> tuple[BoostedTrees, BoostSettings] | None:
     try:
         return load_model(spark, path)
     except AnalysisException as e:
@@ -128,17 +91,14 @@ def try_load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, Boost
 # ------------------------------------------------------------ importance
 
 def split_counts(spark: SparkSession, path: str, settings: BoostSettings) -> DataFrame:
-    """Share of split nodes, over all trees, that test each input.
+    """Share of splits, over all saved trees, that test each input.
 
-    Read straight from the saved trees: internal nodes are those with a left
-    child. Unused inputs get 0; the shares add up to 1 (or are all 0).
+    Unused inputs get 0; the shares add up to 1 (or are all 0).
     """
-    stage = [s for s in PipelineModel.load(f"{path}/pipeline").stages if hasattr(s, "trees")][0]
-    stage_dir = f"{path}/pipeline/stages/1_{stage.uid}/data"
-    nodes = spark.read.parquet(stage_dir).select("nodeData.leftChild", "nodeData.split.featureIndex")
-    splits = nodes.where(F.col("leftChild") >= 0).groupBy("featureIndex").agg(F.count(F.lit(1)).alias("n"))
-    names = spark.createDataFrame(list(enumerate(settings.features)), "featureIndex int, feature string")
-    counted = names.join(splits, "featureIndex", "left").fillna(0, ["n"])
+    nodes = spark.read.schema(TREES).parquet(f"{path}/trees").select(F.explode("feature").alias("number"))
+    splits = nodes.where(F.col("number") >= 0).groupBy("number").agg(F.count(F.lit(1)).alias("n"))
+    names = spark.createDataFrame(list(enumerate(settings.features)), "number int, feature string")
+    counted = names.join(splits, "number", "left").fillna(0, ["n"])
     # One row per model input: the unpartitioned window runs over a tiny table.
     total = F.sum("n").over(Window.partitionBy())
     share = F.coalesce(F.try_divide(F.col("n").cast("double"), total), F.lit(0.0))
@@ -154,32 +114,22 @@ def rank_features(importance: DataFrame) -> DataFrame:
     return importance.withColumn("rank", F.row_number().over(w))
 
 
-def debug_string_split_counts(model, features: list[str]) -> dict[str, int]:
-    """Split counts per input read off a fitted tree model's description
-    (used inside selection loops, where models are not saved)."""
-    text = model.toDebugString
-    return {f: text.count(f"If (feature {i} ") for i, f in enumerate(features)}
+# --------------------------------------------------------- cross-validation
 
+def rows_by_left_out_fold(train: DataFrame, k: int, everything: bool = False) -> DataFrame:
+    """Each row once for every fold but its own: ``_model`` f trains on all folds but f, and 'all' on every row."""
+    names = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f.cast("string"))
+    others = F.array_remove(names, F.col("fold").cast("string"))
+    if everything:
+        others = F.array_append(others, F.lit("all"))
+    return train.withColumns({"_model": F.explode(others), "_valid": F.lit(False)})
 
-# --------------------------------------------------------- cross-validation
 
-def fold_auc(train: DataFrame, fold_col: str, k: int, settings: BoostSettings, order: list[str] | None = None,
-             workers: int = 5) -> tuple[list[tuple[int, int, int, float | None]], list[dict[str, int]]]:
-    """Fit on all folds but f and score fold f, for each f, concurrently.
+def out_of_fold_scores(train: DataFrame, models: dict[str, BoostedTrees]) -> DataFrame:
+    """Every row scored by the model that didn't see its fold."""
+    return score_rows(models, train, F.col("fold").cast("string"))
 
-    Returns per fold (fold, rows, positives, auc) and the split counts of
-    each fold's model. Fits share the cluster: each is a distributed MLlib
-    job submitted from its own driver thread.
-    """
-    def one(f: int):
-        model = fit(train.where(F.col(fold_col) != f), settings, order)
-        held = predict(model, train.where(F.col(fold_col) == f), settings.features)
-        stats = roc_auc(held.withColumn("_g", F.lit(f)), ["_g"]).first()
-        counts = debug_string_split_counts(model.stages[-1], list(settings.features))
-        rows = stats["rows"] if stats else 0
-        pos = stats["positives"] if stats else 0
-        return (f, rows, pos, stats["auc"] if stats else None), counts
-
-    with ThreadPoolExecutor(max_workers=min(workers, k)) as pool:
-        results = list(pool.map(one, range(k)))
-    return [r[0] for r in results], [r[1] for r in results]
+
+def fold_models(train: DataFrame, k: int, settings: BoostSettings) -> dict[str, BoostedTrees]:
+    """One model per fold, fitted on the other folds."""
+    return boost_each(rows_by_left_out_fold(train, k), {str(f): settings for f in range(k)})

@@ -8,29 +8,29 @@ train it first.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.calendar import calendar_parts, run_stamps
 from barflow.operators.backtest import SIGNAL_THRESHOLDS, forward_returns, signal_returns
+from barflow.operators.boosting import BoostedTrees, BoostSettings, boost_each
 from barflow.operators.indicators import INDICATOR_COLUMNS
 from barflow.operators.metrics import classification_report, roc_auc
 from barflow.operators.model import (
-    BoostSettings,
-    debug_string_split_counts,
     fit,
-    fold_auc,
+    fold_models,
     load_model,
+    out_of_fold_scores,
     persist_model,
     predict,
     rank_features,
+    rows_by_left_out_fold,
     split_counts,
     threshold_signal,
-    training_rows,
     try_load_model,
 )
 from barflow.operators.splits import chronological_split, split_date_range, stratified_folds
@@ -52,7 +52,7 @@ SCORED_AT = "2026-11-05 12:00:00"
 
 def model_path(spark: SparkSession, tables_dir: str, settings: BoostSettings = MODEL_SETTINGS) -> str:
     """Where the model trained from ``tables_dir`` with ``settings`` is kept."""
-    return f"{shared_dir(spark)}/barflow/models/gbt-{settings.fingerprint(tables_dir)}"
+    return f"{shared_dir(spark)}/barflow/models/leafwise-{settings.fingerprint(tables_dir)}"
 
 
 def split_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,18 +67,24 @@ def split_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str, settings: BoostSettings = MODEL_SETTINGS,
                        path: str | None = None) -> DataFrame:
-    """Fit on all train rows, save the model and its reports, score every row.
+    """Fit on all train rows, save the model and its reports, score every row."""
+    path = path or model_path(spark, tables_dir, settings)
+    ensure_checkpoint_dir(spark)
+    rows = split_table(spark, tables_dir)
+    return save_and_evaluate(spark, rows, fit(rows.where(F.col("split") == "train"), settings), settings, path)
+
+
+def save_and_evaluate(spark: SparkSession, rows: DataFrame, model: BoostedTrees, settings: BoostSettings,
+                      path: str) -> DataFrame:
+    """Save a model with its reports and score every row of the feature table.
 
     Reports written beside the model: test AUC, the test class report, AUC
     per year over both splits, and each split's first and last date.
     """
-    path = path or model_path(spark, tables_dir, settings)
-    ensure_checkpoint_dir(spark)
-    rows = split_table(spark, tables_dir)
-    model = fit(rows.where(F.col("split") == "train"), settings)
     persist_model(spark, model, settings, path)
-    scored = predict(model, rows, settings.features).select(
-        "symbol", "date", "split", "year", "target", "score", "pred")
+    predict(model, rows, settings.features).select(
+        "symbol", "date", "split", "year", "target", "score", "pred").write.mode("overwrite").parquet(f"{path}/scored")
+    scored = spark.read.parquet(f"{path}/scored")
     test = scored.where(F.col("split") == "test")
     roc_auc(test, ["split"]).write.mode("overwrite").parquet(f"{path}/reports/test_auc")
     classification_report(test, ["split"]).write.mode("overwrite").parquet(f"{path}/reports/test_report")
@@ -92,7 +98,7 @@ def train_and_evaluate_classifier(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def saved_model(spark: SparkSession, tables_dir: str, settings: BoostSettings = MODEL_SETTINGS
-                ) -> tuple[PipelineModel, BoostSettings, str]:
+                ) -> tuple[BoostedTrees, BoostSettings, str]:
     """The saved production model for these tables, training it if needed."""
     path = model_path(spark, tables_dir, settings)
     loaded = try_load_model(spark, path)
@@ -140,7 +146,7 @@ SCORED_COLUMNS = ["request_id", "symbol", "volume", "log_return_1d", "zscore_7",
                   "rsi_14", "score", "signal", "scored_at", "year", "month", "day", "hour", "minute"]
 
 
-def score_request_features(features: DataFrame, model: PipelineModel, settings: BoostSettings,
+def score_request_features(features: DataFrame, model: BoostedTrees, settings: BoostSettings,
                            scored_at: str) -> DataFrame:
     """Score as-of request features and add the 0.5 signal, run time and calendar keys."""
     scored = predict(model, features, settings.features)
@@ -150,7 +156,7 @@ def score_request_features(features: DataFrame, model: PipelineModel, settings:
                   .select(*SCORED_COLUMNS))
 
 
-def score_requests(spark: SparkSession, history: DataFrame, requests: DataFrame, model: PipelineModel,
+def score_requests(spark: SparkSession, history: DataFrame, requests: DataFrame, model: BoostedTrees,
                    settings: BoostSettings, scored_at: str, quarantine: str | None = None) -> DataFrame:
     """Validate raw requests, quarantine invalid ones, and score the valid ones."""
     parsed = validate_requests(requests)
@@ -184,59 +190,50 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, k: int = 5,
     """Held-out AUC of a 100-tree model on each of k stratified folds."""
     ensure_checkpoint_dir(spark)
     folds = training_folds(spark, tables_dir, k)
-    stats, _ = fold_auc(folds, "fold", k, settings)
-    folds.unpersist()
-    return spark.createDataFrame(stats, "fold int, rows long, positives long, auc double")
+    return roc_auc(out_of_fold_scores(folds, fold_models(folds, k, settings)), ["fold"])
 
 
 # ------------------------------------------------------- early stopping
 
-def log_loss_by_round(model: PipelineModel, valid: DataFrame) -> list[float]:
-    """Validation loss after each boosting round (MLlib's logistic loss,
-    twice the usual log loss, so the best round is the same)."""
-    gbt = model.stages[-1]
-    return list(gbt.evaluateEachIteration(model.stages[0].transform(valid)))
-
+def boost_in_steps(spark: SparkSession, rows: DataFrame, settings: BoostSettings, patience: int, path: str,
+                   trees_per_step: int = 250) -> BoostedTrees:
+    """Grow one model until the loss on ``_valid`` rows stays above its lowest for ``patience`` trees.
 
-def first_stop(losses: list[float], patience: int) -> tuple[int, int | None]:
-    """(best round so far, round at which patience ran out or None), 1-based."""
-    best, best_loss = 0, float("inf")
-    for i, loss in enumerate(losses):
-        if loss < best_loss:
-            best, best_loss = i, loss
-        elif i - best >= patience:
-            return best + 1, i + 1
-    return best + 1, None
+    The model is saved under ``path`` after every step. A later call with the same path goes on from the last saved
+    tree, so an interrupted run loses one step at most. Returns all trees grown; ``best_round`` tells how many to keep.
+    """
+    model = None
+    for upto in range(trees_per_step, settings.max_iter + trees_per_step, trees_per_step):
+        step = replace(settings, max_iter=min(upto, settings.max_iter))
+        saved = try_load_model(spark, f"{path}/trees-{step.max_iter}")
+        if saved:
+            model = saved[0]
+        else:
+            model = boost_each(rows.withColumn("_model", F.lit("model")), {"model": step}, patience,
+                               {"model": model} if model else None)["model"]
+            persist_model(spark, model, step, f"{path}/trees-{step.max_iter}")
+        if len(model.trees) < step.max_iter:
+            break
+    return model
 
 
 def train_early_stopping(spark: SparkSession, tables_dir: str, max_rounds: int = 1000, patience: int = 50,
-                         first_rounds: int = 100, settings: BoostSettings = MODEL_SETTINGS) -> DataFrame:
+                         settings: BoostSettings = MODEL_SETTINGS, path: str | None = None) -> DataFrame:
     """Boost until 50 rounds pass without a better validation loss, up to 1,000.
 
-    Validation is the last 20% (by date) of each symbol's train rows, never
-    the test split. Trees are deterministic, so a longer fit repeats the
-    shorter one's trees: fits double in length until the patience rule stops
-    or the cap is reached. The best round count is saved as the model's
-    tree count. Returns the validation loss per round with the decision.
+    Validation is the last 20% (by date) of each symbol's train rows, never the test split. The model keeps the
+    trees up to the best round and is saved with that count. Returns the validation loss per round with the decision.
     """
+    path = path or scratch_path(spark, "early_stopping")
+    ensure_checkpoint_dir(spark)
     train = split_table(spark, tables_dir).where(F.col("split") == "train").drop("split")
-    inner = chronological_split(train, fraction=0.8, out="part")
-    fit_rows = inner.where(F.col("part") == "train")
-    valid = training_rows(inner.where(F.col("part") == "test"), settings).cache()
-    rounds = min(first_rounds, max_rounds)
-    while True:
-        model = fit(fit_rows, replace(settings, max_iter=rounds))
-        losses = log_loss_by_round(model, valid)
-        best, stopped = first_stop(losses, patience)
-        if stopped is not None or rounds >= max_rounds:
-            break
-        rounds = min(rounds * 2, max_rounds)
-    valid.unpersist()
-    kept = replace(settings, max_iter=best)
-    persist_model(spark, fit(fit_rows, kept), kept, f"{model_path(spark, tables_dir, settings)}-early-stopping")
-    end = stopped or len(losses)
-    rows = [(i + 1, float(losses[i]), best, end) for i in range(end)]
-    return spark.createDataFrame(rows, "round int, valid_loss double, best_round int, stopped_round int")
+    rows = chronological_split(train, fraction=0.8, out="part").withColumn("_valid", F.col("part") == "test")
+    model = boost_in_steps(spark, rows, replace(settings, max_iter=max_rounds), patience, path)
+    best = model.best_round()
+    persist_model(spark, model.first(best), replace(settings, max_iter=best),
+                  f"{model_path(spark, tables_dir, settings)}-early-stopping")
+    losses = [(i + 1, loss, best, len(model.trees)) for i, loss in enumerate(model.valid_loss)]
+    return spark.createDataFrame(losses, "round int, valid_loss double, best_round int, stopped_round int")
 
 
 # --------------------------------------------------------- feature selection
@@ -252,82 +249,108 @@ def eliminate(importance: dict[str, int], features: list[str], step: int, keep:
     return [f for f in features if f not in dropped]
 
 
-def _elimination_path(folds: DataFrame, f: int | None, settings: BoostSettings, step: int, keep: int
-                      ) -> tuple[dict[int, float | None], list[list[str]]]:
-    """Fit, score and eliminate until ``keep`` inputs remain.
+def elimination_search(folds: DataFrame, k: int, step: int, min_features: int, settings: BoostSettings
+                       ) -> tuple[dict[int, float | None], dict[int, tuple[str, ...]]]:
+    """Mean held-out AUC by number of inputs, and the inputs that all rows together keep at each number.
 
-    With ``f`` given, fits on the other folds and scores fold f; otherwise
-    fits on all rows and only records which features survive each round.
+    Each fold has its own chain of models, fitted on the other folds; one more chain uses all rows. All chains drop
+    their least-split input(s) round by round, and the models of a round are fitted at the same time. A fold with one
+    class only has no AUC and is left out of the mean.
     """
-    features = list(settings.features)
-    scores: dict[int, float | None] = {}
-    path = [features]
+    ensure_checkpoint_dir(folds.sparkSession)
+    copies = rows_by_left_out_fold(folds, k, everything=True).cache()
+    chains = {name: settings for name in (*map(str, range(k)), "all")}
+    held, kept = [], {}
     while True:
-        s = replace(settings, features=tuple(features))
-        fit_rows = folds if f is None else folds.where(F.col("fold") != f)
-        model = fit(fit_rows, s)
-        if f is not None:
-            held = predict(model, folds.where(F.col("fold") == f), s.features).withColumn("_g", F.lit(f))
-            scores[len(features)] = roc_auc(held, ["_g"]).first()["auc"]
-        if len(features) <= keep:
+        size = len(chains["all"].features)
+        models = boost_each(copies, chains)
+        kept[size] = chains["all"].features
+        held.append(out_of_fold_scores(folds, models).select(F.lit(size).alias("size"), "fold", "target", "score"))
+        if size <= min_features:
             break
-        counts = debug_string_split_counts(model.stages[-1], features)
-        features = eliminate(counts, features, step, keep)
-        path.append(features)
-    return scores, path
+        chains = {name: replace(own, features=tuple(eliminate(
+            models[name].split_counts() if name in models else {}, list(own.features), step, min_features)))
+            for name, own in chains.items()}
+    found = roc_auc(reduce(DataFrame.unionByName, held).checkpoint(), ["size", "fold"])
+    means = {r[0]: r[1] for r in found.groupBy("size").agg(F.avg("auc")).collect()}
+    copies.unpersist()
+    return {size: means.get(size) for size in kept}, kept
+
+
+def best_size(means: dict[int, float | None]) -> int | None:
+    """The number of inputs with the largest mean AUC, the smaller on a tie; None if no AUC is known."""
+    known = {size: auc for size, auc in means.items() if auc is not None}
+    return max(known, key=lambda size: (known[size], -size)) if known else None
 
 
 def select_features_rfecv(spark: SparkSession, tables_dir: str, k: int = 5, step: int = 1, min_features: int = 5,
                           settings: BoostSettings = SELECTION_SETTINGS) -> DataFrame:
-    """Recursive feature elimination with k-fold cross-validated AUC.
-
-    In each fold, fit, record the held-out AUC, drop the least-split
-    input(s) and repeat down to ``min_features``. The size with the best mean
-    AUC wins (the smaller on a tie), and the inputs kept at that size by the
-    same elimination on all training rows are selected. Elimination is
-    deterministic, so the all-rows path runs alongside the k fold paths
-    (k + 1 concurrent chains of MLlib fits) and is cut at the winning size.
-    Returns one row per candidate: its elimination rank (1 = selected), the
-    chosen size and its mean AUC.
-    """
-    settings = replace(settings, features=CANDIDATES)
-    folds = training_folds(spark, tables_dir, k)
-    chains = [*range(k), None]
-    with ThreadPoolExecutor(max_workers=len(chains)) as pool:
-        results = list(pool.map(lambda f: _elimination_path(folds, f, settings, step, min_features), chains))
-    folds.unpersist()
-    per_fold = [scores for scores, _ in results[:k]]
-    path = results[-1][1]
-    sizes = sorted(per_fold[0])
-    mean = {n: sum((p.get(n) or 0.0) for p in per_fold) / k for n in sizes}
-    best = max(sizes, key=lambda n: (mean[n], -n))
-    path = [feats for feats in path if len(feats) >= best]
-    rank = {f: 1 for f in path[-1]}
-    for r, (before, after) in enumerate(zip(reversed(path[:-1]), reversed(path[1:])), start=2):
-        for f in before:
-            if f not in after:
-                rank[f] = r
-    rows = [(f, rank[f], rank[f] == 1, best, mean[best]) for f in CANDIDATES]
+    """Every candidate's elimination rank (1 = selected), with the chosen number of inputs and its mean AUC."""
+    means, kept = elimination_search(training_folds(spark, tables_dir, k), k, step, min_features,
+                                     replace(settings, features=CANDIDATES))
+    best = best_size(means) or len(CANDIDATES)
+    sizes = sorted(size for size in kept if size >= best)
+    rank = {name: 1 + min(i for i, size in enumerate(sizes) if name in kept[size]) for name in CANDIDATES}
+    rows = [(name, rank[name], rank[name] == 1, best, means[best]) for name in CANDIDATES]
     return spark.createDataFrame(rows, "feature string, ranking int, selected boolean, n_selected int, "
                                        "mean_auc double")
 
 
+def select_features_by_size(spark: SparkSession, tables_dir: str, k: int = 5, min_features: int = 5,
+                            settings: BoostSettings = SELECTION_SETTINGS, path: str | None = None) -> DataFrame:
+    """Mean AUC for every number of inputs, with the chosen number and its inputs; saved for later training runs."""
+    path = path or f"{model_path(spark, tables_dir, settings)}-selection"
+    means, kept = elimination_search(training_folds(spark, tables_dir, k), k, 1, min_features,
+                                     replace(settings, features=CANDIDATES))
+    best = best_size(means)
+    rows = [(size, auc, size == best, list(kept[size]) if size == best else None) for size, auc in means.items()]
+    spark.createDataFrame(rows, "n_features int, mean_auc double, chosen boolean, features array<string>").coalesce(
+        1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ------------------------------------------------------------ whole training run
+
+def selected_inputs(spark: SparkSession, path: str) -> tuple[str, ...] | None:
+    """Inputs that ``select_features_by_size`` saved at ``path``, or None if it has not run."""
+    try:
+        chosen = spark.read.parquet(path).where("chosen").first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return tuple(chosen.features) if chosen else CANDIDATES
+
+
 def training_pipeline(spark: SparkSession, tables_dir: str, run_selector: bool = False,
                       generate_new_model: bool = False, settings: BoostSettings = MODEL_SETTINGS,
-                      selection_step: int = 1) -> DataFrame:
+                      selection: BoostSettings = SELECTION_SETTINGS, min_features: int = 5, max_rounds: int = 1000,
+                      patience: int = 50, path: str | None = None) -> DataFrame:
     """The whole training run, with the two switches of the production config.
 
-    ``run_selector`` reselects the model inputs by cross-validated recursive
-    elimination instead of using the saved list; ``generate_new_model`` finds
-    the tree count by early stopping instead of using the saved one. Then the
-    model is trained, saved with its settings and evaluated. Returns the
-    scored evaluation table.
+    ``run_selector`` chooses the model inputs anew instead of using the saved list; ``generate_new_model`` finds the
+    tree count by early stopping on the test split, as production does, so test figures flatter that model. Chosen
+    inputs and grown trees are stored under ``path`` between the steps; a run that was interrupted goes on from there
+    if it gets the same path. Returns the scored evaluation table.
     """
+    path = path or scratch_path(spark, "training_run")
+    ensure_checkpoint_dir(spark)
     if run_selector:
-        chosen = select_features_rfecv(spark, tables_dir, step=selection_step)
-        features = tuple(r.feature for r in chosen.where("selected").collect())
-        settings = replace(settings, features=tuple(f for f in CANDIDATES if f in features))
-    if generate_new_model:
-        rounds = train_early_stopping(spark, tables_dir, settings=settings).first()["best_round"]
-        settings = replace(settings, max_iter=rounds)
-    return train_and_evaluate(spark, tables_dir, settings)
+        inputs = selected_inputs(spark, f"{path}/selection")
+        if inputs is None:
+            select_features_by_size(spark, tables_dir, min_features=min_features, settings=selection,
+                                    path=f"{path}/selection")
+            inputs = selected_inputs(spark, f"{path}/selection")
+        settings = replace(settings, features=inputs)
+    if not generate_new_model:
+        return train_and_evaluate(spark, tables_dir, settings, f"{path}/model")
+    rows = split_table(spark, tables_dir)
+    grown = boost_in_steps(spark, rows.withColumn("_valid", F.col("split") == "test"),
+                           replace(settings, max_iter=max_rounds), patience, f"{path}/growth")
+    best = grown.best_round() if grown.valid_loss else len(grown.trees)
+    return save_and_evaluate(spark, rows, grown.first(best), replace(settings, max_iter=best), f"{path}/model")
+
+
+def retrain_from_scratch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the production model from history: choose its inputs and its tree count, fit, save, evaluate, score."""
+    return training_pipeline(spark, tables_dir, run_selector=True, generate_new_model=True)

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from barflow.functions.calendar import calendar_parts
 from barflow.functions.prices import conform_price
 from barflow.operators.asof import request_features_asof
+from barflow.operators.boosting import BoostedTrees, BoostSettings
 from barflow.operators.clean import conform_bars, earliest_per_key
-from barflow.operators.model import BoostSettings
 from barflow.operators.requests import parse_requests
 from barflow.plans.minute import RAW_COLUMNS, store_minute_bars
 from barflow.plans.serving import ASOF_COLUMNS, PARSED_COLUMNS
@@ -115,7 +114,7 @@ def utc_now() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
 
 
-def stream_score_requests(spark: SparkSession, source: str, history: Callable[[], DataFrame], model: PipelineModel,
+def stream_score_requests(spark: SparkSession, source: str, history: Callable[[], DataFrame], model: BoostedTrees,
                           settings: BoostSettings, table: str, checkpoint: str, quarantine: str,
                           logged: list[DataFrame] = (), clock: Callable[[], str] = utc_now,
                           available_now: bool = False, every: str = PRODUCTION_TRIGGER,

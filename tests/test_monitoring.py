@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from barflow.operators.drift import distribution_gap
 from barflow.operators.metrics import roc_auc
-from barflow.operators.model import BoostSettings, fit
+from barflow.operators.boosting import BoostSettings
+from barflow.operators.model import fit
 from barflow.plans import daily, monitoring, monitoring_sql
 from tests.conftest import ODD, SF, assert_matches
 

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.functions.calendar import calendar_parts
-from barflow.operators.model import BoostSettings, fit
+from barflow.operators.boosting import BoostSettings
+from barflow.operators.model import fit
 from barflow.operators.splits import chronological_split
 from barflow.plans import daily, minute, serving, training
 from barflow.sources.schemas import MINUTE_BARS, SCORE_REQUESTS

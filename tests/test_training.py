@@ -7,7 +7,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.operators.model import BoostSettings, fit, load_model, persist_model, predict, rank_features, split_counts
+from barflow.operators.boosting import BoostSettings
+from barflow.operators.model import fit, load_model, persist_model, predict, rank_features, split_counts
 from barflow.operators.splits import chronological_split, stratified_folds
 from barflow.plans import daily, training
 from tests.conftest import SF
@@ -61,10 +62,10 @@ def test_split_shares_sum_to_one_and_ranks_have_no_gaps(spark, small_model, tmp_
     assert sorted(r.feature for r in ranked) == sorted(SMALL.features)
     assert abs(sum(r.importance for r in ranked) - 1.0) < 1e-12
     assert sorted(r["rank"] for r in ranked) == list(range(1, len(SMALL.features) + 1))
-    text_counts = training.debug_string_split_counts(small_model.stages[-1], list(SMALL.features))
-    total = sum(text_counts.values())
+    counts = small_model.split_counts()
+    total = sum(counts.values())
     for r in ranked:
-        assert abs(r.importance - text_counts[r.feature] / total) < 1e-12
+        assert abs(r.importance - counts[r.feature] / total) < 1e-12
 
 
 def test_planted_signal_is_learned(spark):
@@ -92,12 +93,6 @@ def test_chronological_split_of_21_rows(spark):
     assert counts == {"train": 16, "test": 5}
 
 
-def test_first_stop_rule():
-    losses = [5, 4, 3, 3.5, 3.2] + [3.1] * 60
-    assert training.first_stop(losses, 50) == (3, 53)
-    assert training.first_stop([5, 4, 3, 2], 50) == (4, None)
-
-
 def test_elimination_drops_least_split_first_in_order():
     feats = ["a", "b", "c", "d"]
     assert training.eliminate({"a": 3, "b": 0, "c": 0, "d": 1}, feats, 1, 2) == ["a", "c", "d"]
@@ -115,11 +110,11 @@ def test_feature_search_ranks_every_candidate(spark):
 
 
 def test_early_stopped_model_keeps_the_trees_up_to_its_best_round(spark):
-    rounds = training.train_early_stopping(spark, SF, max_rounds=8, patience=3, first_rounds=4, settings=SMALL).collect()
+    rounds = training.train_early_stopping(spark, SF, max_rounds=8, patience=3, settings=SMALL).collect()
     best = min(rounds, key=lambda r: (r.valid_loss, r.round)).round
     model, settings = load_model(spark, f"{training.model_path(spark, SF, SMALL)}-early-stopping")
     assert {r.best_round for r in rounds} == {best} and settings.max_iter == best
-    assert len(model.stages[-1].trees) == best
+    assert len(model.trees) == best
 
 
 def test_training_saves_its_reports(spark, tmp_root):
@@ -130,3 +125,28 @@ def test_training_saves_its_reports(spark, tmp_root):
                for name in ("test_auc", "test_report", "auc_by_year", "split_dates")}
     assert reports["test_auc"] == 1 and reports["split_dates"] == 2 and reports["test_report"] >= 2
     assert reports["auc_by_year"] == scored.select("year").distinct().count()
+
+
+def test_interrupted_growth_goes_on_from_the_saved_trees(spark, rows, tmp_root):
+    marked = rows.withColumn("_valid", F.col("split") == "test")
+    whole = training.boost_in_steps(spark, marked, SMALL, 50, f"{tmp_root}/whole")
+    training.boost_in_steps(spark, marked, replace(SMALL, max_iter=2), 50, f"{tmp_root}/cut", trees_per_step=2)
+    again = training.boost_in_steps(spark, marked, SMALL, 50, f"{tmp_root}/cut", trees_per_step=2)
+    assert again.valid_loss == whole.valid_loss and len(again.trees) == SMALL.max_iter
+    assert all((a.threshold == b.threshold).all() for a, b in zip(again.trees, whole.trees))
+
+
+def test_whole_run_with_both_switches_keeps_its_choices(spark, tmp_root):
+    few = replace(SMALL, max_iter=2)
+    scored = training.training_pipeline(spark, SF, True, True, SMALL, few, min_features=30, max_rounds=6, patience=2,
+                                        path=tmp_root)
+    model, settings = load_model(spark, f"{tmp_root}/model")
+    assert settings.features == training.selected_inputs(spark, f"{tmp_root}/selection")
+    assert settings.max_iter == len(model.trees) and 30 <= len(settings.features) <= 31
+    table = training.split_table(spark, SF)
+    again = {(r.symbol, r.date): r.score for r in predict(model, table, settings.features).collect()}
+    assert again == {(r.symbol, r.date): r.score for r in scored.collect()}
+    # A second run with the same path reads the stored choices.
+    repeated = training.training_pipeline(spark, SF, True, True, SMALL, few, min_features=30, max_rounds=6, patience=2,
+                                          path=tmp_root)
+    assert again == {(r.symbol, r.date): r.score for r in repeated.collect()}
