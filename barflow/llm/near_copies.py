@@ -18,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.components import connected_components
-from barflow.llm.shingles import mixed, parts, weighted_shingles
+from barflow.llm.shingles import PART_BYTES, mixed, parts, weighted_shingles
 from barflow.session import checkpointed, ensure_checkpoint_dir
 
 SIMILARITY = 0.8
@@ -113,18 +114,22 @@ def probability_jaccard(a: np.ndarray, x: np.ndarray, b: np.ndarray, y: np.ndarr
 
 
 def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose texts are similar enough."""
+    """The pairs whose texts are similar enough; texts are taken up a few MB at a time, each once."""
     for batch in batches:
-        similar = np.zeros(len(batch), bool)
-        texts = [x for pair in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()) for x in pair]
-        held = 0
-        for i in range(0, len(texts), 512):
-            runs, weights, at = weighted_shingles([x.encode() for x in texts[i:i + 512]])
-            for k in range(0, len(at) - 1, 2):
-                one, two = slice(at[k], at[k + 1]), slice(at[k + 1], at[k + 2])
-                similar[held] = probability_jaccard(runs[one], weights[one], runs[two], weights[two]) > SIMILARITY - 1e-9
-                held += 1
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(similar))
+        sizes = pc.add(pc.binary_length(batch.column(2)), pc.binary_length(batch.column(3))).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // PART_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        similar = []
+        for i, j in zip(cuts[:-1], cuts[1:]):
+            nodes = [batch.column(k)[i:j].to_pylist() for k in (0, 1)]
+            places = {node: at for own, first in zip(nodes, (0, j - i)) for at, node in enumerate(own, first)}
+            texts = pa.concat_arrays([batch.column(k)[i:j] for k in (2, 3)]).take(pa.array(list(places.values())))
+            number = {node: k for k, node in enumerate(places)}
+            runs, weights, at = weighted_shingles([x.encode() for x in texts.to_pylist()])
+            for a, b in zip(*nodes):
+                one, two = (slice(at[number[x]], at[number[x] + 1]) for x in (a, b))
+                similar.append(probability_jaccard(runs[one], weights[one], runs[two], weights[two]) > SIMILARITY - 1e-9)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
 def different_bits(a: str, b: str) -> Column:
