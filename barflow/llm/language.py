@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 WINDOW = 128
 WIDTHS, FILTERS = (2, 4), 24
-#: Labelled texts that the network learns from, for each language about, and the characters read of each.
-TEXTS_PER_LANGUAGE, CHARS_PER_TEXT = 600, 1024
+#: Labelled texts that the network learns from, for each language about, and the pieces read of each.
+TEXTS_PER_LANGUAGE, PIECES_PER_TEXT = 600, 5
 ROUNDS, BATCH, STEP = 6, 64, 0.03
 NO_LANGUAGE = "und"
 #: Windows that are scored together; they bound the memory of a task.
@@ -108,24 +108,29 @@ def has_letter(text: Column) -> Column:
 
 
 def train_language_network(examples: DataFrame) -> ByteNetwork | None:
-    """Trains on about TEXTS_PER_LANGUAGE texts of each language, chosen by a hash of the text; None without any."""
+    """Trains on about TEXTS_PER_LANGUAGE texts of each language, chosen by a hash of the text; None without any.
+
+    From each text come PIECES_PER_TEXT pieces as long as a window, from places all over it that a hash chooses.
+    """
     known = examples.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select(
-        "lang", F.substring("text", 1, CHARS_PER_TEXT).alias("text"))
+        "lang", "text")
     counts = {r.lang: r["count"] for r in examples.where("lang is not null").groupBy("lang").count().collect()}
     if not counts:
         return None
     parts = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, TEXTS_PER_LANGUAGE / n)))
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < parts[F.col("lang")] * 1_000_000
-    rows = sorted((r.lang, r.text) for r in known.where(chosen).distinct().collect())
+    places = F.greatest(F.length("text") - WINDOW + 1, F.lit(1))
+    pieces = F.array(*(F.substring(F.col("text"), 1 + F.pmod(F.xxhash64("text", F.lit(k)), places).cast("int"), F.lit(WINDOW))
+                       for k in range(PIECES_PER_TEXT)))
+    rows = sorted((r.lang, r.pieces) for r in known.where(chosen).select("lang", pieces.alias("pieces")).distinct().collect())
     languages = sorted({lang for lang, _ in rows})
     if not languages:
         return None
     rng = np.random.default_rng(7)
     windows, labels = [], []
-    for lang, text in rows:
-        raw = text.encode()
-        own = text_windows(raw)[:4]
-        short = text_windows(raw[:int(rng.integers(8, 64))])  # so that very short texts are known too
+    for lang, (*longer, last) in rows:
+        own = np.concatenate([text_windows(piece.encode()[:WINDOW]) for piece in longer])
+        short = text_windows(last.encode()[:int(rng.integers(8, 64))])  # so that very short texts are known too
         windows += [own, short]
         labels += [languages.index(lang)] * (len(own) + len(short))
     network = ByteNetwork(languages)

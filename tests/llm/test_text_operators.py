@@ -235,3 +235,15 @@ def test_language_of_held_out_texts(spark):
     assert sum(got[k].lang_pred == x for k, (x, _) in enumerate(asked)) >= 0.95 * len(asked)
     assert [(got[len(asked) + k].lang_pred, got[len(asked) + k].score) for k in range(3)] == [("und", 0.0)] * 3
     assert language.train_language_network(known.limit(0)) is None
+
+
+def test_language_is_learned_from_all_of_a_text(spark):
+    """Made-up languages: texts of both begin with the same long notice, so only what follows tells them apart."""
+    rng = random.Random(8)
+    body = lambda letters, n: " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 7))) for _ in range(n))
+    notice = body("mnopq", 300)
+    rows = [(lang, f"{notice} {body(letters, 900)}") for lang, letters in (("x", "abcde"), ("y", "vwxyz")) for _ in range(60)]
+    network = language.train_language_network(spark.createDataFrame(rows, "lang string, text string"))
+    unseen = [(i, body("abcde" if i % 2 else "vwxyz", 40)) for i in range(40)]
+    found = language.predict_languages(spark.createDataFrame(unseen, "doc_id long, text string"), network).collect()
+    assert sum((r.lang_pred == "x") == bool(r.row.doc_id % 2) for r in found) >= 39
