@@ -2,9 +2,9 @@
 
 The package ingests and cleans open/high/low/close/volume bars in batch and as
 streams, derives rolling technical indicators and price-rise labels for any
-number of symbols, trains and evaluates gradient-boosted classifiers with
-MLlib, scores scoring requests into an append-only prediction table and
-answers lookups against it.
+number of symbols, trains and evaluates gradient-boosted classifiers, scores
+scoring requests into an append-only prediction table and answers lookups
+against it.
 
 Layout:
 
