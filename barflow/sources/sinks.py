@@ -106,5 +106,15 @@ def append_predictions(df: DataFrame, root: str) -> None:
     by_day(df).write.mode("append").partitionBy(*DAY_PARTITIONS).parquet(root)
 
 
+def append_to_table(df: DataFrame, table: str, path: str | None = None) -> None:
+    """Append rows to a catalogued table partitioned by year, month and day, creating it at first.
+
+    New rows and days show at once to everyone who reads the table by its name.
+    ``path`` places a new table outside the warehouse.
+    """
+    writer = by_day(df).write.mode("append").partitionBy(*DAY_PARTITIONS).format("parquet")
+    (writer.option("path", path) if path else writer).saveAsTable(table)
+
+
 def read_predictions(spark: SparkSession, root: str, schema: StructType = SCORED_REQUESTS) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
