@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -214,6 +215,38 @@ def test_surrogates_for_national_phone_numbers(number):
     assert number not in new and new.endswith(", 01-02-2020")
 
 
+@pytest.mark.parametrize("text", [
+    "612.345.678 Euro", "700 000 000 habitants", "at 1712345678901 ms", "ISBN 9783161484100", "number 4111111111111112"])
+def test_numbers_that_are_no_private_data_stay(text):
+    assert surrogates.with_surrogates(text, b"k") == (text, [])
+
+
+def test_common_words_stay_where_they_are_no_names():
+    # the names are made up for this test
+    new, _ = surrogates.with_surrogates("Mr. White met the press at the White House. Mr. Will May left; Will you? In May. Will May did", b"k")
+    assert "the White House" in new and "Will you? In May." in new
+    assert "Mr. White" not in new and "Will May" not in new
+
+
+def test_surrogates_for_addresses_birth_dates_and_accounts():
+    # the person and the account number are made up for this test
+    text = "lives at 12 Elm Street, born 1980-02-29, geboren am 03.04.1975, Lindenstra\u00dfe 5, DE89 3704 0044 0532 0130 00"
+    new, entities = surrogates.with_surrogates(text, b"k")
+    assert [x["kind"] for x in entities] == ["address", "birth_date", "birth_date", "address", "iban"]
+    assert not any(x in new for x in ("Elm", "1980-02-29", "03.04.1975", "Linden", "3704 0044"))
+    assert re.search(r"born 198\d-\d\d-\d\d, geboren am \d\d\.\d\d\.197\d, ", new)
+    account = new.split(", ")[-1]
+    assert account[:2] == "DE" and int(account[2:4]) == surrogates.iban_check("DE", account[4:])
+
+
+@pytest.mark.parametrize("run", ["a", "a.", "7", "x@", "A", "a-", "password", "+1 "])
+def test_surrogates_take_linear_time_on_long_runs(run):
+    for text in (run * 300_000, f"token={run * 300_000}", run * 300_000 + "@example.com"):
+        start = time.process_time()
+        surrogates.with_surrogates(text, b"k")
+        assert time.process_time() - start < 30  # over an hour if it grew with the square
+
+
 @pytest.mark.parametrize("size", [2, 3, 10, 1000])
 def test_surrogates_never_collide(size):
     other = surrogates.Permutation(b"key", size).other
