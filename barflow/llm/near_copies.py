@@ -34,6 +34,8 @@ REGISTERS = BANDS * ROWS
 SKETCH_LONGS, MOST_DIFFERENT_BITS = REGISTERS // 64, 36
 #: Pairs whose nodes are broadcast to the texts.
 FEW_PAIRS = 50_000
+#: Text of a family that is compared together with as much again.
+BLOCK_BYTES = 1 << 20
 #: By this factor the nodes that lead a band at once grow from round to round.
 MORE_LEADERS = 8
 SKETCHES = "node long, bands array<long>, sketch array<long>"
@@ -114,22 +116,41 @@ def probability_jaccard(a: np.ndarray, x: np.ndarray, b: np.ndarray, y: np.ndarr
 
 
 def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose texts are similar enough; texts are taken up a few MB at a time, each once."""
+    """The pairs whose texts are similar enough, from rows (key, node, text, partners) sorted by key.
+
+    A node's partners have rows of the same key. Whole keys are taken up together, a few MB at a time.
+    """
+    held: pa.Table | None = None
     for batch in batches:
-        sizes = pc.add(pc.binary_length(batch.column(2)), pc.binary_length(batch.column(3))).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // PART_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([held, rows]) if held is not None else rows
+        keys = rows.column(0).to_numpy()
+        last = len(keys) and int(np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])[-1])
+        yield from compared(rows.slice(0, last))
+        held = rows.slice(last)  # the last key may go on in the next batch
+    if held is not None:
+        yield from compared(held)
+
+
+def compared(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    if not len(rows):
+        return
+    keys = rows.column(0).to_numpy()
+    begins = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    before = np.r_[0, np.cumsum(pc.binary_length(rows.column(2)).to_numpy(), dtype=np.int64)][begins]
+    cuts = begins[np.flatnonzero(np.r_[True, np.diff(before // PART_BYTES) > 0])]
+    for i, j in zip(cuts.tolist(), [*cuts[1:].tolist(), len(rows)]):
+        key, node, text, partners = (x.to_pylist() for x in rows.slice(i, j - i).columns)
+        runs, weights, at = weighted_shingles([x.encode() for x in text])
+        place = {x: k for k, x in enumerate(zip(key, node))}
         similar = []
-        for i, j in zip(cuts[:-1], cuts[1:]):
-            nodes = [batch.column(k)[i:j].to_pylist() for k in (0, 1)]
-            places = {node: at for own, first in zip(nodes, (0, j - i)) for at, node in enumerate(own, first)}
-            texts = pa.concat_arrays([batch.column(k)[i:j] for k in (2, 3)]).take(pa.array(list(places.values())))
-            number = {node: k for k, node in enumerate(places)}
-            runs, weights, at = weighted_shingles([x.encode() for x in texts.to_pylist()])
-            for a, b in zip(*nodes):
-                one, two = (slice(at[number[x]], at[number[x] + 1]) for x in (a, b))
-                similar.append(probability_jaccard(runs[one], weights[one], runs[two], weights[two]) > SIMILARITY - 1e-9)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
+        for k, others in enumerate(partners):
+            one = slice(at[k], at[k + 1])
+            for other in others:
+                two = slice(at[place[key[k], other]], at[place[key[k], other] + 1])
+                if probability_jaccard(runs[one], weights[one], runs[two], weights[two]) > SIMILARITY - 1e-9:
+                    similar.append((node[k], other))
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in similar], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def different_bits(a: str, b: str) -> Column:
@@ -137,14 +158,29 @@ def different_bits(a: str, b: str) -> Column:
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The checkpointed pairs (a, b) of nodes whose texts are similar enough."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    """The checkpointed pairs (a, b) of nodes whose texts are similar enough.
+
+    Nodes with a common partner form a family, and a family's texts are dealt to blocks
+    of bounded size. A text is sent once to each block that it has partners in, not once
+    for each partner, so a large family of copies doesn't multiply its texts by its pairs.
+    """
+    ends = pairs.select(F.col("a").alias("node"), F.col("b").alias("other")).union(pairs.select("b", "a"))
+    families = ends.groupBy("node").agg(F.least("node", F.min("other")).alias("family"))
     if pairs.count() <= FEW_PAIRS:
-        wanted = F.broadcast(wanted)  # a few MB at most; else the texts are shuffled to them
-    found = texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    with_a = pairs.join(found.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_a.join(found.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(verified, "a long, b long").checkpoint()
+        families = F.broadcast(families)  # a few MB at most; else the texts are shuffled to them
+    found = texts.join(families, "node").groupBy("node").agg(
+        F.first("family").alias("family"), F.first("text").alias("text")).checkpoint()
+    sizes = found.groupBy("family").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).alias("blocks"))
+    blocks = found.select("node", "family").join(sizes, "family").select(
+        "node", F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block"))
+    keyed = pairs.join(blocks.select(F.col("node").alias("a"), F.col("block").alias("block_a")), "a").join(
+        blocks.select(F.col("node").alias("b"), F.col("block").alias("block_b")), "b").select(
+        F.xxhash64(F.least("block_a", "block_b"), F.greatest("block_a", "block_b")).alias("key"), "a", "b")
+    sent = keyed.select("key", F.col("a").alias("node"), F.col("b").alias("partner")).union(
+        keyed.select("key", "b", F.lit(None).cast("long"))).groupBy("key", "node").agg(
+        F.collect_set("partner").alias("partners"))
+    rows = sent.join(found, "node").select("key", "node", "text", "partners")
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(verified, "a long, b long").checkpoint()
 
 
 def different_groups(members: DataFrame) -> DataFrame:
