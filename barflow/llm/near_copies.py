@@ -30,8 +30,8 @@ SIMILARITY = 0.8
 #: 32 bands of 6 registers find a pair of similarity 0.8 with probability 0.9999.
 BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
-#: One bit of each register. At similarity 0.8 a tenth of them differ, and 4 standard deviations more are allowed.
-SKETCH_LONGS, MOST_DIFFERENT_BITS = REGISTERS // 64, 36
+#: Four bits of each register. At similarity 0.8 they differ in 36 registers, and in over 56 with probability 0.0001.
+SKETCH_LONGS, MOST_DIFFERENT = REGISTERS // 16, 56
 #: Pairs whose nodes are broadcast to the texts.
 FEW_PAIRS = 50_000
 #: Text of a family that is compared together with as much again.
@@ -91,7 +91,8 @@ def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
             for k in range(ROWS):
                 bands = mixed(bands * np.uint64(31) + rows[:, :, k])
-            bits = np.packbits((mixed(registers) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+            bits = (mixed(registers) & np.uint64(15)).astype(np.uint8)
+            bits = (bits[:, ::2] | bits[:, 1::2] << 4).view(np.int64)
             lists = lambda x: pa.ListArray.from_arrays(
                 pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()), pa.array(np.ascontiguousarray(x).reshape(-1)))
             yield pa.RecordBatch.from_arrays(
@@ -153,8 +154,12 @@ def compared(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in similar], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
-def different_bits(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(SKETCH_LONGS)), F.lit(0))
+def different_registers(a: str, b: str) -> Column:
+    def in_long(k: int) -> Column:
+        bits = F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
+        pairs = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        return F.bit_count(pairs.bitwiseOR(F.shiftrightunsigned(pairs, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+    return sum(map(in_long, range(SKETCH_LONGS)), F.lit(0))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -214,7 +219,7 @@ def similar_nodes(texts: DataFrame) -> DataFrame:
     tested = members.join(leaders, "band").where("node <> leader").select(
         F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct().join(
         sketches("a"), "a").join(sketches("b"), "b").where(
-        different_bits("sketch_a", "sketch_b") <= MOST_DIFFERENT_BITS).select("a", "b").checkpoint()
+        different_registers("sketch_a", "sketch_b") <= MOST_DIFFERENT).select("a", "b").checkpoint()
     groups = connected_components(similar_pairs(tested, texts))
 
     led = F.col("leader").isNotNull()
@@ -230,7 +235,7 @@ def similar_nodes(texts: DataFrame) -> DataFrame:
             "band", F.col("leader.node").alias("leader"), F.col("leader.group").alias("leader_group"),
             F.col("leader.sketch").alias("leader_sketch")))
         apart = members.join(leaders, "band").where(F.col("group") != F.col("leader_group")).where(
-            different_bits("sketch", "leader_sketch") <= MOST_DIFFERENT_BITS)
+            different_registers("sketch", "leader_sketch") <= MOST_DIFFERENT)
         first = F.col("node") < F.col("leader")
         pairs = checkpointed(apart.select(
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"),

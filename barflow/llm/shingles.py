@@ -60,13 +60,8 @@ def hashed_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mixed((sums[ends - 1] - sums[starts - 1]) * down[starts])
 
 
-def weighted_shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's different runs of five words, sorted by hash, how often each occurs, and where a text's begin.
-
-    A text of fewer words has one run, of all it has; one without words has none.
-    """
-    data, starts, ends, owner = word_spans(texts)
-    words = hashed_spans(data, starts, ends)
+def word_runs(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each run of five words, and whose it is; a text of fewer words has one run, of all it has."""
     n = len(words)
     runs = np.zeros(n, np.uint64)
     for k in range(min(WORDS, n)):
@@ -75,7 +70,16 @@ def weighted_shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nd
     whole = np.zeros(n, bool)
     whole[:max(n - WORDS + 1, 0)] = owner[WORDS - 1:] == owner[:max(n - WORDS + 1, 0)]
     whole |= np.r_[True, owner[1:] != owner[:-1]][:n]
-    runs, owner = mixed(runs[whole]), owner[whole]
+    return mixed(runs[whole]), owner[whole]
+
+
+def weighted_shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's different runs of five words, sorted by hash, how often each occurs, and where a text's begin.
+
+    A text of fewer words has one run, of all it has; one without words has none.
+    """
+    data, starts, ends, owner = word_spans(texts)
+    runs, owner = word_runs(hashed_spans(data, starts, ends), owner)
     order = np.lexsort((runs, owner))
     runs, owner = runs[order], owner[order]
     new = np.flatnonzero(np.r_[True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])][:len(runs)])

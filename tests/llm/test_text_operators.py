@@ -171,6 +171,34 @@ def test_recurring_lines_go_and_copies_stay(spark):
         enumerate([*("\n".join(x) for x in bodies), *[copied] * 7, *ODD]))
 
 
+def test_short_pages_lose_a_long_notice_and_near_copies_keep_their_lines(spark):
+    notice = "\n".join(" ".join(words(500 + i, 12)) for i in range(2))  # over half of each page that has it
+    pages = [" ".join(words(600 + k, 20)) for k in range(8)]
+    base = [words(700 + i, 20) for i in range(6)]
+    copies = []
+    for k in range(7):
+        copy = [list(x) for x in base]
+        copy[k % 6][3 + k] = f"new{'abcdefg'[k]}"
+        copies.append("\n".join(map(" ".join, copy)))
+    got = line_templates.drop_recurring_lines(table(spark, [*(f"{x}\n{notice}" for x in pages), *copies]))
+    assert {r.doc_id: r.text for r in got.collect()} == dict(enumerate([*pages, *copies]))
+    assert line_templates.drop_recurring_lines(table(spark, pages).limit(0)).count() == 0
+
+
+def test_pairs_in_blocks_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_BYTES", 5_000)  # some four texts
+    near_copies.ensure_checkpoint_dir(spark)
+    rng, base = random.Random(8), words(9, 200)
+    texts = [" ".join(x if rng.random() > k / 1500 else f"n{rng.random()}" for x in base) for k in range(60)]
+    runs = [near_copies.weighted_shingles([x.encode()])[:2] for x in texts]
+    pairs = [(i, j) for i in range(60) for j in range(i + 1, 60)]
+    want = {(i, j) for i, j in pairs if near_copies.probability_jaccard(*runs[i], *runs[j]) > near_copies.SIMILARITY - 1e-9}
+    got = near_copies.similar_pairs(spark.createDataFrame(pairs, "a long, b long"),
+                                    spark.createDataFrame([*enumerate(texts), (3, texts[3])], "node long, text string"))
+    found = [tuple(x) for x in got.collect()]
+    assert set(found) == want and len(found) == len(want) and 0 < len(want) < len(pairs)
+
+
 def test_surrogates_keep_form_and_identity(spark):
     # names, numbers and passwords are made up for this test
     texts = ["Mrs. Anna Berg wrote to anna.berg@mail.example.com, call +1 (988) 555-2485",
