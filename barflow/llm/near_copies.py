@@ -15,6 +15,7 @@ its nodes are in one group or have been compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,24 @@ SKETCH_LONGS, MOST_DIFFERENT = REGISTERS // 16, 56
 FEW_PAIRS = 50_000
 #: Text of a family that is compared together with as much again.
 BLOCK_BYTES = 1 << 20
-#: By this factor the nodes that lead a band at once grow from round to round.
-MORE_LEADERS = 8
+#: Nodes that lead a band at once in the first round after the first leaders, and the factor by which they grow.
+LEADERS, MORE_LEADERS = 8, 64
 SKETCHES = "node long, bands array<long>, sketch array<long>"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within it, shuffle files go as soon as their query ends, so that the disk doesn't fill up from round to round."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def first_arrivals(runs: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -227,7 +243,7 @@ def similar_nodes(texts: DataFrame) -> DataFrame:
         leaders.withColumnRenamed("leader", "node").withColumn("leader", F.lit(True)), ["band", "node"], "left").select(
         "band", "node", F.coalesce("component", "node").alias("group"), led.alias("led"))).join(
         nodes.select("node", "sketch"), "node"))
-    joins, at_once = None, 1
+    joins, at_once = None, LEADERS
     while not members.isEmpty():
         leaders = checkpointed(members.where("group <> main and not led").groupBy(
             "band", F.pmod(F.xxhash64("node"), F.lit(at_once)).alias("part")).agg(
@@ -275,7 +291,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where("text is not null and doc_id is not null").select(F.xxhash64("text").alias("node"), "text").where(
         F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    components = similar_nodes(texts)
+    with shuffles_removed(docs.sparkSession):
+        components = similar_nodes(texts)
     worded = F.col("text").rlike(r"[^\x20\x09-\x0D]") & F.col("doc_id").isNotNull()
     rows = docs.select("doc_id", F.when(worded, F.xxhash64("text")).alias("node")).join(
         components, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component"))
