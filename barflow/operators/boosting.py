@@ -248,7 +248,8 @@ def boost_block(rows: pd.DataFrame, settings: BoostSettings, patience: int | Non
 def tree_rows(name: str, model: BoostedTrees) -> pd.DataFrame:
     """One row per tree, as ``TREES`` declares them; a model without trees gives one row with an empty tree."""
     losses = model.valid_loss or [None] * len(model.trees)
-    rows = [(name, i, t.feature, t.threshold, t.left, t.right, t.value, model.base, loss)
+    # Lists of plain numbers: without Arrow, Spark takes no numpy values inside arrays.
+    rows = [(name, i, *(x.tolist() for x in (t.feature, t.threshold, t.left, t.right, t.value)), model.base, loss)
             for i, (t, loss) in enumerate(zip(model.trees, losses))]
     return pd.DataFrame(rows or [(name, -1, [], [], [], [], [], model.base, None)],
                         columns=[c.split()[0] for c in TREES.split(", ")])

@@ -48,6 +48,19 @@ def test_reloaded_model_scores_the_same(spark, rows, small_model, tmp_root):
     assert sorted(a) == sorted(b)
 
 
+def test_model_is_saved_and_read_without_arrow(spark, small_model, tmp_root):
+    name = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        persist_model(spark, small_model, SMALL, tmp_root)
+        again, _ = load_model(spark, tmp_root)
+    finally:
+        spark.conf.set(name, before)
+    for a, b in zip(small_model.trees, again.trees, strict=True):
+        assert all((getattr(a, x) == getattr(b, x)).all() for x in ("feature", "threshold", "left", "right", "value"))
+
+
 def test_model_does_not_depend_on_input_order(spark, rows, small_model):
     shuffled = rows.where("split = 'train'").orderBy(F.rand(7)).repartition(5)
     other = fit(shuffled, SMALL)
