@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.operators import boosting
 from barflow.operators.boosting import BoostSettings, best_split, boost_block, boost_each, slopes
 from barflow.session import ensure_checkpoint_dir
 
@@ -71,6 +72,18 @@ def test_spread_model_equals_model_of_one_block(spark):
     assert near.valid_loss == pytest.approx(far.valid_loss, rel=1e-12)
 
 
+def test_spread_models_grown_at_once_and_checkpointed_equal_models_of_one_block(spark, monkeypatch):
+    ensure_checkpoint_dir(spark)
+    monkeypatch.setattr(boosting, "CHECKPOINT_TREES", 2)
+    rows = spark.createDataFrame(pd.concat([made_rows(300, 9).assign(_model="x"), made_rows(250, 3).assign(_model="y")]))
+    settings = {x: BoostSettings(NAMES, max_iter=5, step_size=0.3, max_leaves=4, min_instances_per_node=5) for x in "xy"}
+    near, far = boost_each(rows, settings), boost_each(rows, settings, block_rows=100)
+    for name in settings:
+        for a, b in zip(near[name].trees, far[name].trees, strict=True):
+            assert (a.feature == b.feature).all() and (a.threshold == b.threshold).all() and (a.value == b.value).all()
+        assert near[name].valid_loss == pytest.approx(far[name].valid_loss, rel=1e-12)
+
+
 def test_models_side_by_side_equal_models_alone(spark):
     rows = spark.createDataFrame(made_rows(300, 4)).withColumn("_model", F.explode(F.array(F.lit("x"), F.lit("y"))))
     settings = {"x": BoostSettings(NAMES, max_iter=3), "y": BoostSettings(NAMES[:2], max_iter=4, max_leaves=3)}
