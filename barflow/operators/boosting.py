@@ -4,9 +4,9 @@ Every tree splits the leaf with the largest gain until it has ``max_leaves``. In
 split is chosen from histograms: per input and bin, the sums of gradients and second derivatives and the number of rows.
 
 Spark deals the rows out by model. A model whose rows fill no more than one block (``BLOCK_ROWS``) is grown by the task
-that holds the block, so hundreds of small models train side by side. The rows of a larger model stay spread over the
-cluster: each step sums the histograms of all partitions in one job, and only those sums reach the driver. Several such
-models grow at the same time.
+that holds the block, so hundreds of models train side by side. Beyond ``PLAIN_ROWS`` the rows are binned before they are
+dealt out, at one byte for each input. The rows of a still larger model stay spread over the cluster: each step sums the
+histograms of all partitions in one job, and only those sums reach the driver. Several such models grow at the same time.
 Both ways run the same growth and give the same trees: gradients are multiples of 2**-24, so their sums are exact in
 any order, and neither input order nor partitioning changes a model.
 """
@@ -16,27 +16,33 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import RDD, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barflow.operators.indicators import SERVING_FEATURES
 
-# Rows that one task may hold: at 31 inputs of 8 bytes, about 50 MB.
-BLOCK_ROWS = 200_000
+# Rows that one task may take as they are: at 31 inputs of 8 bytes, about 50 MB.
+PLAIN_ROWS = 200_000
+# Binned rows that one task may hold: at 31 inputs of one byte, about 60 MB.
+BLOCK_ROWS = 2_000_000
+# Bins counted at a time: they and their weights stay in the processor's cache.
+COUNTED_BINS = 1 << 16
 # Trees between two checkpoints of the scores of a model that is spread over the cluster.
 CHECKPOINT_TREES = 25
-# Models spread over the cluster that grow at the same time.
-SPREAD_AT_ONCE = 8
+# Models of more than PLAIN_ROWS rows that grow at the same time.
+LARGE_AT_ONCE = 8
 KEPT = StorageLevel.MEMORY_AND_DISK
 SMALLEST_CURVATURE = 1e-3
 GRAIN = 2.0 ** 24
+# Stands for one row in sums that hold second derivatives too: 2**14 rows of both fill 52 bits in steps of 1 / GRAIN.
+ROW = 2.0 ** 14
 
 TREES = ("model string, tree int, feature array<int>, threshold array<double>, left array<int>, right array<int>, "
          "value array<double>, base double, valid_loss double")
@@ -130,8 +136,8 @@ def best_split(sums: np.ndarray, least_rows: int) -> tuple[float, int, int] | No
     fits = (np.minimum(low[2], high[2]) >= least_rows) & (np.minimum(low[1], high[1]) >= SMALLEST_CURVATURE)
     if not fits.any():
         return None
-    gain = np.full(fits.shape, -np.inf)
-    gain[fits] = low[0][fits] ** 2 / low[1][fits] + high[0][fits] ** 2 / high[1][fits]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(fits, low[0] ** 2 / low[1] + high[0] ** 2 / high[1], -np.inf)
     place = int(gain.argmax())
     best = float(gain.flat[place] - total[0, 0, 0] ** 2 / total[1, 0, 0])
     return (best, *divmod(place, fits.shape[1])) if best > 1e-12 else None
@@ -200,59 +206,94 @@ def patience_ran_out(losses: list[float], patience: int | None) -> bool:
 
 # ------------------------------------------------------------- models of one block
 
+def histogram(bins: np.ndarray, first: np.ndarray, second: np.ndarray, width: int,
+              members: np.ndarray | None = None) -> np.ndarray:
+    """Sums of gradients, of second derivatives and of rows, by input and bin; of all rows or of some members.
+
+    Derivatives and rows are summed as one number, rows above ``ROW`` and derivatives below it. The few rows taken at a
+    time keep both exact: a second derivative is 1/4 at most.
+    """
+    count, rows = len(bins), first.size if members is None else members.size
+    sums, starts = np.zeros((3, count * width)), np.arange(count)[:, None] * width
+    step = min(max(COUNTED_BINS // count, 1), int(ROW))
+    for i in range(0, rows, step):
+        part = slice(i, i + step) if members is None else members[i:i + step]
+        cells = (bins[:, part] + starts).ravel()
+        sums[0] += np.bincount(cells, np.tile(first[part], count), count * width)
+        both = np.bincount(cells, np.tile(second[part] + ROW, count), count * width)
+        counted = np.floor(both / ROW)
+        sums[1] += both - counted * ROW
+        sums[2] += counted
+    return sums.reshape(3, count, width)
+
+
 def boost_block(rows: pd.DataFrame, settings: BoostSettings, patience: int | None = None,
                 start: BoostedTrees | None = None) -> BoostedTrees:
     """Fit one model to rows that are all at hand; ``_valid`` marks those that only measure the loss."""
     valid = rows["_valid"].to_numpy(dtype=bool)
     inputs = rows[list(settings.features)].to_numpy(dtype=float).T
     target = rows[settings.label].to_numpy(dtype=float)
-    held, held_target = inputs[:, valid], target[valid]
-    inputs, target = np.ascontiguousarray(inputs[:, ~valid]), target[~valid]
-    if not target.size:
+    train = target[~valid]
+    if not train.size:
         return BoostedTrees(settings.features, 0.0, ())
-    bounds = [bin_bounds(x, settings.max_bins) for x in inputs]
-    width, count = max(map(len, bounds)), len(bounds)
-    cells = np.stack([np.searchsorted(b, x) + i * width for i, (b, x) in enumerate(zip(bounds, inputs))])
-    start = start or BoostedTrees(settings.features, base_score(target.sum(), target.size), ())
-    scores, held_scores = start.margins(inputs), start.margins(held)
-    trees, losses = list(start.trees), list(start.valid_loss)
-    while len(trees) < settings.max_iter and not patience_ran_out(losses, patience):
-        first, second = slopes(scores, target)
+    bounds = [bin_bounds(x[~valid], settings.max_bins) for x in inputs]
+    start = start or BoostedTrees(settings.features, base_score(train.sum(), train.size), ())
+    return boost_bins((binned(inputs, bounds), target, valid, start.margins(inputs)), bounds, settings, patience, start)
+
 
-        def sums(members: np.ndarray | None) -> np.ndarray:
-            where, g, h = (cells, first, second) if members is None else (
-                cells[:, members], first[members], second[members])
-            flat = where.ravel()
-            return np.stack([np.bincount(flat, np.tile(g, count), count * width),
-                             np.bincount(flat, np.tile(h, count), count * width),
-                             np.bincount(flat, minlength=count * width)]).reshape(3, count, width)
+def binned(inputs: np.ndarray, bounds: list[np.ndarray]) -> np.ndarray:
+    """Bin numbers by input and row. A validation row may lie above all training rows: it is one beyond the last bin."""
+    kind = np.uint8 if max(map(len, bounds)) < 256 else np.uint16
+    return np.stack([np.searchsorted(b, x).astype(kind) for b, x in zip(bounds, inputs)])
 
+
+def boost_bins(block: Block, bounds: list[np.ndarray], settings: BoostSettings, patience: int | None,
+               start: BoostedTrees) -> BoostedTrees:
+    """Go on from ``start`` with binned rows that are all at hand."""
+    bins, target, valid, scores = block
+    held, held_target, held_scores = bins[:, valid], target[valid], scores[valid]
+    bins, target, scores = np.ascontiguousarray(bins[:, ~valid]), target[~valid], scores[~valid]
+    width, edges = max(map(len, bounds)), [np.arange(len(b)) for b in bounds]
+    first, second = np.empty(target.size), np.empty(target.size)
+    trees, losses = list(start.trees), list(start.valid_loss)
+    while len(trees) < settings.max_iter and not patience_ran_out(losses, patience):
+        for i in range(0, target.size, COUNTED_BINS):
+            part = slice(i, i + COUNTED_BINS)
+            first[part], second[part] = slopes(scores[part], target[part])
         members = {1: np.arange(target.size)}
+        whole = {1: histogram(bins, first, second, width)}
 
         def lower_sums(splits: dict[int, tuple[int, int]]) -> dict[int, np.ndarray]:
             found = {}
             for leaf, (feature, upto) in splits.items():
-                own = members.pop(leaf)
-                low = cells[feature, own] <= feature * width + upto
-                members[2 * leaf], members[2 * leaf + 1] = own[low], own[~low]
-                if 2 * low.sum() <= own.size:
-                    found[leaf] = sums(members[2 * leaf])
+                own, total = members.pop(leaf), whole.pop(leaf)
+                low = bins[feature][own] <= upto
+                below, above = members[2 * leaf], members[2 * leaf + 1] = own[low], own[~low]
+                if below.size <= above.size:
+                    found[leaf] = histogram(bins, first, second, width, below)
                 else:
-                    found[leaf] = whole[leaf] - sums(members[2 * leaf + 1])
-                whole[2 * leaf], whole[2 * leaf + 1] = found[leaf], whole[leaf] - found[leaf]
+                    found[leaf] = total - histogram(bins, first, second, width, above)
+                whole[2 * leaf], whole[2 * leaf + 1] = found[leaf], total - found[leaf]
             return found
 
-        whole = {1: sums(None)}
-        tree = grow(whole[1], lower_sums, bounds, settings.max_leaves, settings.min_instances_per_node,
+        # One leaf at a time, so that the members left at the end are the tree's leaves, in the order of its nodes.
+        tree = grow(whole[1], lower_sums, edges, settings.max_leaves, settings.min_instances_per_node,
                     settings.step_size, ahead=1)
-        tree.add_to(scores, inputs)
-        trees.append(tree)
+        for own, value in zip(members.values(), tree.value[tree.feature < 0], strict=True):
+            scores[own] += value
+        trees.append(on_values(tree, bounds))
         if held_target.size:
             tree.add_to(held_scores, held)
             losses.append(float(log_losses(held_scores, held_target).mean()))
     return BoostedTrees(settings.features, start.base, tuple(trees), tuple(losses))
 
 
+def on_values(tree: Tree, bounds: list[np.ndarray]) -> Tree:
+    """A tree that was grown on bin numbers, with the bins' bounds as thresholds."""
+    return replace(tree, threshold=np.array([
+        bounds[f][int(t)] if f >= 0 else 0.0 for f, t in zip(tree.feature, tree.threshold)]))
+
+
 def tree_rows(name: str, model: BoostedTrees) -> pd.DataFrame:
     """One row per tree, as ``TREES`` declares them; a model without trees gives one row with an empty tree."""
     losses = model.valid_loss or [None] * len(model.trees)
@@ -276,21 +317,11 @@ def models_of(rows: pd.DataFrame, features: dict[str, tuple[str, ...]]) -> dict[
     return models
 
 
-# ------------------------------------------------------------- models spread over the cluster
-
-def histogram(bins: np.ndarray, first: np.ndarray, second: np.ndarray, width: int) -> np.ndarray:
-    """Sums of gradients, of second derivatives and of rows, by input and bin."""
-    cells = bins.astype(np.intp)
-    return np.stack([[np.bincount(x, weights, width) for x in cells] for weights in (first, second, None)])
+# ------------------------------------------------------------- larger models
 
-
-def boost_partitions(rows: DataFrame, settings: BoostSettings, patience: int | None = None,
-                     start: BoostedTrees | None = None, partitions: int = 8) -> BoostedTrees:
-    """``boost_block`` for rows that are too many for one task: every step is one sum over all partitions.
-
-    Rows are binned once. Each partition keeps its bins and scores packed in arrays, cached between the steps, and adds
-    every new tree to its scores. The scores are checkpointed every few trees, so a lost executor costs few of them.
-    """
+def boost_large(rows: DataFrame, settings: BoostSettings, patience: int | None = None,
+                start: BoostedTrees | None = None, partitions: int = 1) -> BoostedTrees:
+    """``boost_block`` for rows that Spark bins first; one task grows the model, or all partitions together."""
     names, label = list(settings.features), settings.label
     steps = [i / settings.max_bins for i in range(1, settings.max_bins + 1)]
     train = rows.where(~F.col("_valid"))
@@ -299,27 +330,47 @@ def boost_partitions(rows: DataFrame, settings: BoostSettings, patience: int | N
     if not found[1]:
         return BoostedTrees(settings.features, 0.0, ())
     bounds = [np.unique(x) for x in found[2:]]
-    width, count = max(map(len, bounds)), len(names)
-    # A validation row may lie above all training rows: its bin is then one beyond the last.
-    kind = np.uint8 if width < 256 else np.uint16
     start = start or BoostedTrees(settings.features, base_score(float(found[0]), found[1]), ())
 
-    def binned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             inputs = batch[names].to_numpy(dtype=float).T
-            bins = np.stack([np.searchsorted(b, x) for b, x in zip(bounds, inputs)]).astype(kind)
-            yield pd.DataFrame({"bins": [bins.tobytes()], "target": [batch[label].to_numpy(dtype=float).tobytes()],
+            yield pd.DataFrame({"bins": [binned(inputs, bounds).tobytes()],
+                                "target": [batch[label].to_numpy(dtype=float).tobytes()],
                                 "valid": [batch["_valid"].to_numpy(dtype=bool).tobytes()],
                                 "score": [start.margins(inputs).tobytes()]})
 
-    def joined(packed: Iterator[Row]) -> Iterator[Block]:
-        parts = [(np.frombuffer(r.bins, kind).reshape(count, -1), np.frombuffer(r.target),
-                  np.frombuffer(r.valid, bool), np.frombuffer(r.score)) for r in packed]
-        if parts:
-            yield tuple(np.concatenate(x, axis=-1) for x in zip(*parts))
-
     layout = "bins binary, target binary, valid binary, score binary"
-    state = rows.repartition(partitions).mapInPandas(binned, layout).rdd.mapPartitions(joined).persist(KEPT)
+    if partitions > 1:
+        blocks = rows.repartition(partitions).mapInPandas(packed, layout).rdd.mapPartitions(
+            lambda parts: unpacked(parts, bounds))
+        return boost_partitions(blocks, bounds, settings, patience, start, partitions)
+
+    def fit_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in unpacked((part for batch in batches for part in batch.itertuples()), bounds):
+            yield tree_rows("model", boost_bins(block, bounds, settings, patience, start))
+
+    trees = rows.mapInPandas(packed, layout).repartition(1).mapInPandas(fit_block, TREES).toPandas()
+    return models_of(trees, {"model": settings.features})["model"]
+
+
+def unpacked(parts: Iterable[Row], bounds: list[np.ndarray]) -> Iterator[Block]:
+    """The packed rows of a partition as one block; none if it is empty."""
+    kind = binned(np.empty((len(bounds), 0)), bounds).dtype
+    blocks = [(np.frombuffer(r.bins, kind).reshape(len(bounds), -1), np.frombuffer(r.target),
+               np.frombuffer(r.valid, bool), np.frombuffer(r.score)) for r in parts]
+    if blocks:
+        yield tuple(np.concatenate(x, axis=-1) for x in zip(*blocks))
+
+
+def boost_partitions(blocks: RDD, bounds: list[np.ndarray], settings: BoostSettings, patience: int | None,
+                     start: BoostedTrees, partitions: int) -> BoostedTrees:
+    """``boost_bins`` for rows that are too many for one task: every step is one sum over all partitions.
+
+    Each partition keeps its bins and scores packed in arrays, cached between the steps, and adds every new tree to its
+    scores. The scores are checkpointed every few trees, so a lost executor costs few of them.
+    """
+    width, state = max(map(len, bounds)), blocks.persist(KEPT)
     trees, losses = list(start.trees), list(start.valid_loss)
 
     def collect_sums(splits: dict[int, tuple[int, int]], wanted: list[int]) -> dict[int, np.ndarray]:
@@ -333,7 +384,7 @@ def boost_partitions(rows: DataFrame, settings: BoostSettings, patience: int | N
                 first, second = slopes(scores, target)
                 for node in wanted:
                     here = np.flatnonzero(leaf == node)
-                    yield node, (histogram(bins[:, here], first[here], second[here], width) if node else
+                    yield node, (histogram(bins, first, second, width, here) if node else
                                  np.array([log_losses(scores[here], target[here]).sum(), here.size]))
 
         return state.mapPartitions(partial).reduceByKey(np.add, min(len(wanted), partitions)).collectAsMap()
@@ -358,8 +409,7 @@ def boost_partitions(rows: DataFrame, settings: BoostSettings, patience: int | N
         # Grown on bin numbers, so that it can be applied to binned rows.
         tree = grow(root[1], lower_sums, edges, settings.max_leaves, settings.min_instances_per_node,
                     settings.step_size, ahead=settings.max_leaves)
-        trees.append(replace(tree, threshold=np.array([
-            bounds[f][int(t)] if f >= 0 else 0.0 for f, t in zip(tree.feature, tree.threshold)])))
+        trees.append(on_values(tree, bounds))
 
         def brought_up(block: Block, tree: Tree = tree) -> Block:
             scores = block[3].copy()
@@ -386,7 +436,8 @@ def boost_each(rows: DataFrame, settings: dict[str, BoostSettings], patience: in
     columns = sorted({c for own in settings.values() for c in (*own.features, own.label)})
     rows = rows.select("_model", "_valid", *columns).dropna(how="any")
     sizes = {r[0]: r[1] for r in rows.groupBy("_model").count().collect()}
-    spread = [name for name, n in sizes.items() if n > block_rows]
+    # The longest fits begin first.
+    large = sorted((x for x, n in sizes.items() if n > min(PLAIN_ROWS, block_rows)), key=lambda x: (-sizes[x], x))
     numbers = {name: i for i, name in enumerate(sorted(sizes))}
 
     def fit_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -395,19 +446,19 @@ def boost_each(rows: DataFrame, settings: dict[str, BoostSettings], patience: in
             name = held[0]["_model"].iloc[0]
             yield tree_rows(name, boost_block(pd.concat(held), settings[name], patience, start.get(name)))
 
-    def spread_model(name: str) -> BoostedTrees:
-        return boost_partitions(rows.where(F.col("_model") == name), settings[name], patience, start.get(name),
-                                partitions=-(-2 * sizes[name] // block_rows))
+    def large_model(name: str) -> BoostedTrees:
+        return boost_large(rows.where(F.col("_model") == name), settings[name], patience, start.get(name),
+                           partitions=1 if sizes[name] <= block_rows else -(-2 * sizes[name] // min(PLAIN_ROWS, block_rows)))
 
     models = {}
-    if spread:
-        with ThreadPool(min(len(spread), SPREAD_AT_ONCE)) as pool:
-            run = inheritable_thread_target(rows.sparkSession)(spread_model)
-            models = dict(zip(spread, pool.map(run, spread, chunksize=1)))
-    if len(spread) < len(sizes):
+    if large:
+        with ThreadPool(min(len(large), LARGE_AT_ONCE)) as pool:
+            run = inheritable_thread_target(rows.sparkSession)(large_model)
+            models = dict(zip(large, pool.map(run, large, chunksize=1)))
+    if len(large) < len(sizes):
         # One partition for each model: hashing would put several of these long fits into one task.
         number = F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])[F.col("_model")]
-        dealt = rows.where(~F.col("_model").isin(spread)).repartitionById(len(numbers), number)
+        dealt = rows.where(~F.col("_model").isin(large)).repartitionById(len(numbers), number)
         trees = dealt.mapInPandas(fit_blocks, TREES).toPandas()
         models |= models_of(trees, {name: s.features for name, s in settings.items()})
     return models

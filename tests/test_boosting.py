@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -84,6 +86,32 @@ def test_spread_models_grown_at_once_and_checkpointed_equal_models_of_one_block(
         assert near[name].valid_loss == pytest.approx(far[name].valid_loss, rel=1e-12)
 
 
+def test_large_models_are_binned_first_and_each_grown_by_one_task(spark, monkeypatch):
+    rows = spark.createDataFrame(pd.concat([made_rows(300, 9).assign(_model="x"), made_rows(250, 3).assign(_model="y")]))
+    settings = {x: BoostSettings(NAMES, max_iter=5, step_size=0.3, max_leaves=4, min_instances_per_node=5) for x in "xy"}
+    plain = boost_each(rows, settings)
+    monkeypatch.setattr(boosting, "PLAIN_ROWS", 100)
+    monkeypatch.setattr(boosting, "boost_partitions", None)
+    first = boost_each(rows, {x: replace(own, max_iter=2) for x, own in settings.items()})
+    for large in boost_each(rows, settings), boost_each(rows, settings, start=first):
+        for name in settings:
+            for a, b in zip(plain[name].trees, large[name].trees, strict=True):
+                assert (a.feature == b.feature).all() and (a.threshold == b.threshold).all() and (a.value == b.value).all()
+            assert plain[name].valid_loss == pytest.approx(large[name].valid_loss, rel=1e-12)
+
+
+def test_histogram_is_exact_over_several_steps():
+    draw = np.random.default_rng(5)
+    bins = draw.integers(0, 3, (2, 70_000)).astype(np.uint8)
+    first, second = slopes(np.zeros(70_000), draw.integers(0, 2, 70_000))
+    members = np.flatnonzero(draw.random(70_000) < 0.9)
+    for own in None, members:
+        part = slice(None) if own is None else own
+        wanted = [[[w[part][x[part] == b].sum() for b in range(3)] for x in bins]
+                  for w in (first, second, np.ones(70_000))]
+        assert (boosting.histogram(bins, first, second, 3, own) == np.array(wanted)).all()
+
+
 def test_models_side_by_side_equal_models_alone(spark):
     rows = spark.createDataFrame(made_rows(300, 4)).withColumn("_model", F.explode(F.array(F.lit("x"), F.lit("y"))))
     settings = {"x": BoostSettings(NAMES, max_iter=3), "y": BoostSettings(NAMES[:2], max_iter=4, max_leaves=3)}
