@@ -159,6 +159,34 @@ def test_near_copies_of_copies_are_grouped_as_by_all_pairs(spark):
     assert {k: (got[k], x) for k, x in group.items() if got[k] != x} == {}
 
 
+def test_few_texts_of_a_large_family_are_compared(spark, monkeypatch):
+    """Copies that are too far from the common text to be near copies aren't all compared with one another."""
+    base, texts, compared = words(11, 200), [], []
+    rng = random.Random(5)
+    for k in range(240):
+        copy = list(base)
+        for i in rng.sample(range(200), 1 + k % 7):
+            copy[i] = f"new{k}x{i}"
+        texts.append(" ".join(copy))
+    runs = [near_copies.weighted_shingles([x.encode()])[:2] for x in texts]
+    group = list(range(len(texts)))
+    for k, one in enumerate(runs):
+        near = {group[i] for i in range(k)
+                if near_copies.probability_jaccard(*one, *runs[i]) > near_copies.SIMILARITY - 1e-9}
+        group[k] = min(near, default=k)
+        group = [group[k] if x in near else x for x in group]
+    similar_pairs = near_copies.similar_pairs
+
+    def counted(pairs, texts):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, texts)
+
+    monkeypatch.setattr(near_copies, "similar_pairs", counted)
+    got = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(table(spark, texts)).collect()}
+    assert got == dict(enumerate(group)) and len(set(group)) > 30
+    assert sum(compared[1:]) < 2_500
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     bodies = [[" ".join(words(10 * k + i, 20)) for i in range(5)] for k in range(8)]
     notice = "Copyright {} by the makers of this page, all rights are theirs"
